@@ -1,0 +1,215 @@
+"""DuckDB SQL stating what the billing queries return, used to test them.
+
+Each constant is a complete statement over the tables registered as views
+under their names.  They restate the rules independently of the Spark code:
+fields are split with a regular expression, trimmed of characters up to
+U+0020, and classified in the same first-failing order.
+"""
+
+from __future__ import annotations
+
+# One field of a comma-separated line (group 1), in RE2 syntax; applied to the
+# line with a comma put in front, so every field, the first included, follows
+# a comma and no match is empty.
+_FIELD = r"""',((?:"[^"]*"|[^,"])*)'"""
+_NUMBER = r"""'^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)$'"""
+
+
+def _clean(x: str) -> str:
+    unquoted = (f"CASE WHEN length({x}) >= 2 AND starts_with({x}, '\"') AND ends_with({x}, '\"') "
+                f"THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END")
+    return rf"regexp_replace({unquoted}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+_PARSED = f"""
+tok AS (SELECT *, regexp_extract_all(',' || line, {_FIELD}, 1) AS _f FROM billing_lines),
+fld AS (SELECT *, CAST(len(_f) AS INTEGER) AS field_count, {_clean('_f[6]')} AS _date,
+               {_clean('_f[10]')} AS _amt, {_clean('_f[17]')} AS _region, {_clean('_f[16]')} AS _hospital
+        FROM tok),
+cls AS (SELECT *, CASE WHEN field_count < 17 THEN 'MALFORMED_LINE'
+                       WHEN _region = '' OR length(_date) < 7 THEN 'INVALID_FIELDS'
+                       WHEN NOT regexp_full_match(_amt, {_NUMBER}) THEN 'INVALID_BILLING_AMOUNT' END AS reason
+        FROM fld),
+valid AS (SELECT line_id, source_file, ingested_at, _region AS region, _date AS admission_date,
+                 substr(_date, 1, 7) AS year_month, _hospital AS hospital,
+                 CAST(regexp_replace(_amt, '[fFdD]$', '') AS DOUBLE) AS amount
+          FROM cls WHERE reason IS NULL)"""
+
+_FITTED = """
+fitted AS (SELECT region, year_month, count(*) AS n, round(avg(amount), 6) + 0.0 AS mean,
+                  CASE WHEN bool_or(NOT isfinite(amount)) THEN CAST('NaN' AS DOUBLE)
+                       ELSE round(stddev_pop(amount), 6) + 0.0 END AS std_dev
+           FROM valid GROUP BY region, year_month)"""
+
+_STORED = f"""
+btok AS (SELECT line_no, regexp_extract_all(',' || line, {_FIELD}, 1) AS _f FROM baseline_lines),
+bfld AS (SELECT line_no, {_clean('_f[1]')} AS region, {_clean('_f[2]')} AS year_month,
+                CAST({_clean('_f[3]')} AS DOUBLE) AS mean, CAST({_clean('_f[4]')} AS DOUBLE) AS std_dev
+         FROM btok WHERE len(_f) >= 4),
+stored AS (SELECT region, year_month, arg_max(mean, line_no) AS mean, arg_max(std_dev, line_no) AS std_dev
+           FROM bfld GROUP BY region, year_month)"""
+
+
+def _scored(baseline: str) -> str:
+    return f"""
+scored AS (SELECT v.line_id, v.region, v.year_month, v.amount, v.hospital, b.std_dev,
+                  CASE WHEN b.std_dev = 0 THEN 0.0 ELSE (v.amount - b.mean) / b.std_dev END AS z_score
+           FROM valid v JOIN {baseline} b USING (region, year_month)),
+labeled AS (SELECT *, (std_dev = 0 OR (NOT isnan(z_score) AND abs(z_score) >= 2.0)) AS is_anomaly FROM scored)"""
+
+
+PARSE_BILLING_LINES = f"""WITH {_PARSED}
+SELECT line_id, source_file, line_no, field_count,
+       CASE WHEN reason IS NULL THEN _region END AS region,
+       CASE WHEN reason IS NULL THEN _date END AS admission_date,
+       CASE WHEN reason IS NULL THEN substr(_date, 1, 7) END AS year_month,
+       CASE WHEN reason IS NULL THEN CAST(regexp_replace(_amt, '[fFdD]$', '') AS DOUBLE) END AS amount,
+       reason
+FROM cls"""
+
+QUARANTINE_BILLING_LINES = f"""WITH {_PARSED}
+SELECT line_id, line, reason FROM cls WHERE reason IS NOT NULL"""
+
+FIT_JOB_COUNTERS = f"""WITH {_PARSED}
+SELECT CAST(count(*) AS BIGINT) AS total_lines,
+       CAST(count_if(reason = 'MALFORMED_LINE') AS BIGINT) AS malformed_line,
+       CAST(count_if(reason = 'INVALID_FIELDS') AS BIGINT) AS invalid_fields,
+       CAST(count_if(reason = 'INVALID_BILLING_AMOUNT') AS BIGINT) AS invalid_billing_amount
+FROM cls"""
+
+FIT_REGION_MONTH_BASELINE = f"""WITH {_PARSED}, {_FITTED}
+SELECT region, year_month, mean, std_dev FROM fitted"""
+
+LOAD_STORED_BASELINE = f"""WITH {_STORED}
+SELECT region, year_month, mean, std_dev FROM stored"""
+
+LABEL_BILLING_FITTED_BASELINE = f"""WITH {_PARSED}, {_FITTED}, {_scored('fitted')}
+SELECT line_id, region, year_month, amount, z_score, is_anomaly FROM labeled"""
+
+LABEL_BILLING_STORED_BASELINE = f"""WITH {_PARSED}, {_STORED}, {_scored('stored')}
+SELECT line_id, region, year_month, amount, z_score, is_anomaly FROM labeled"""
+
+LABEL_JOB_COUNTERS = f"""WITH {_PARSED}, {_STORED}, {_scored('stored')}
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM cls) AS total_lines,
+       (SELECT CAST(count_if(reason = 'MALFORMED_LINE') AS BIGINT) FROM cls) AS malformed_line,
+       (SELECT CAST(count_if(reason = 'INVALID_FIELDS') AS BIGINT) FROM cls) AS invalid_fields,
+       (SELECT CAST(count_if(reason = 'INVALID_BILLING_AMOUNT') AS BIGINT) FROM cls) AS invalid_billing_amount,
+       (SELECT CAST(count(*) AS BIGINT) FROM valid v
+         WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.region = v.region AND s.year_month = v.year_month))
+         AS no_baseline_found,
+       (SELECT CAST(count_if(std_dev = 0) AS BIGINT) FROM labeled) AS zero_std_dev,
+       (SELECT CAST(count_if(std_dev <> 0 AND is_anomaly) AS BIGINT) FROM labeled) AS anomalies"""
+
+BILLING_ROWS_WITHOUT_BASELINE = f"""WITH {_PARSED}, {_STORED}
+SELECT line_id, region, year_month, amount FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.region = v.region AND s.year_month = v.year_month)"""
+
+FULL_ANOMALY_RUN = f"""WITH {_PARSED}, {_FITTED}, {_scored('fitted')}
+SELECT region, CAST(count(*) AS BIGINT) AS anomaly_count FROM labeled WHERE is_anomaly GROUP BY region"""
+
+FULL_ANOMALY_RUN_STORED_BASELINE = f"""WITH {_PARSED}, {_STORED}, {_scored('stored')}
+SELECT region, CAST(count(*) AS BIGINT) AS anomaly_count FROM labeled WHERE is_anomaly GROUP BY region"""
+
+_LABELED_LINES = f"""
+ltok AS (SELECT line_id, line, regexp_extract_all(',' || line, {_FIELD}, 1) AS _f FROM labeled_lines),
+lfld AS (SELECT line_id, line, len(_f) AS n, {_clean('_f[1]')} AS region, {_clean('_f[5]')} AS flag FROM ltok)"""
+
+COUNT_ANOMALIES_FROM_LABELED_LINES = f"""WITH {_LABELED_LINES}
+SELECT region, CAST(count(*) AS BIGINT) AS anomaly_count FROM lfld
+WHERE n >= 5 AND lower(flag) = 'true' GROUP BY region"""
+
+COUNT_JOB_COUNTERS = f"""WITH {_LABELED_LINES}
+SELECT CAST(count(*) AS BIGINT) AS total_lines, CAST(count_if(n < 5) AS BIGINT) AS malformed_line,
+       CAST(count_if(n >= 5 AND lower(flag) = 'true') AS BIGINT) AS counted FROM lfld"""
+
+QUARANTINE_LABELED_LINES = f"""WITH {_LABELED_LINES}
+SELECT line_id, line, 'MALFORMED_LINE' AS reason FROM lfld WHERE n < 5"""
+
+ZERO_DEVIATION_GROUPS = f"""WITH {_PARSED}, {_FITTED}
+SELECT region, year_month, CAST(n AS BIGINT) AS n, mean FROM fitted WHERE std_dev = 0"""
+
+NONFINITE_AMOUNT_GROUPS = f"""WITH {_PARSED}
+SELECT region, year_month, CAST(count_if(isnan(amount) OR isinf(amount)) AS BIGINT) AS nonfinite_lines,
+       CAST(count(*) AS BIGINT) AS n
+FROM valid GROUP BY region, year_month HAVING count_if(isnan(amount) OR isinf(amount)) > 0"""
+
+COMPARE_FITTED_VS_STORED_BASELINE = f"""WITH {_PARSED}, {_FITTED}, {_STORED}
+SELECT coalesce(f.region, s.region) AS region, coalesce(f.year_month, s.year_month) AS year_month,
+       CASE WHEN f.region IS NOT NULL AND s.region IS NOT NULL THEN 'both'
+            WHEN f.region IS NOT NULL THEN 'fitted_only' ELSE 'stored_only' END AS status,
+       f.mean AS fitted_mean, f.std_dev AS fitted_std_dev, s.mean AS stored_mean, s.std_dev AS stored_std_dev,
+       CASE WHEN f.region IS NOT NULL AND s.region IS NOT NULL THEN f.mean - s.mean END AS mean_diff
+FROM fitted f FULL OUTER JOIN stored s ON f.region = s.region AND f.year_month = s.year_month"""
+
+MERGE_FITTED_INTO_STORED_BASELINE = f"""WITH {_PARSED}, {_FITTED}, {_STORED}
+SELECT region, year_month, mean, std_dev, 'fitted' AS source FROM fitted
+UNION ALL
+SELECT region, year_month, mean, std_dev, 'stored' AS source FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM fitted f WHERE f.region = s.region AND f.year_month = s.year_month)"""
+
+BASELINE_TEXT_ROUND_TRIP = FIT_REGION_MONTH_BASELINE
+
+BASELINE_DRIFT_MONTH_OVER_MONTH = f"""WITH {_PARSED}, {_FITTED},
+m AS (SELECT region, year_month, mean FROM fitted WHERE regexp_full_match(year_month, '[0-9]{{4}}-(0[1-9]|1[0-2])'))
+SELECT a.region, a.year_month, a.mean, p.mean AS prev_mean, a.mean - p.mean AS change,
+       CASE WHEN p.mean IS NULL OR p.mean = 0 THEN NULL ELSE (a.mean - p.mean) / p.mean END AS rel_change
+FROM m a LEFT JOIN m p ON p.region = a.region
+ AND p.year_month = strftime(CAST(a.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+LABEL_AGAINST_PREVIOUS_MONTH_BASELINE = f"""WITH {_PARSED}, {_FITTED},
+v AS (SELECT *, strftime(CAST(year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS baseline_month
+      FROM valid WHERE regexp_full_match(year_month, '[0-9]{{4}}-(0[1-9]|1[0-2])')),
+s AS (SELECT v.line_id, v.region, v.year_month, v.baseline_month, v.amount, b.std_dev,
+             CASE WHEN b.std_dev = 0 THEN 0.0 ELSE (v.amount - b.mean) / b.std_dev END AS z_score
+      FROM v JOIN fitted b ON b.region = v.region AND b.year_month = v.baseline_month)
+SELECT line_id, region, year_month, baseline_month, amount, z_score,
+       (std_dev = 0 OR (NOT isnan(z_score) AND abs(z_score) >= 2.0)) AS is_anomaly FROM s"""
+
+LABEL_NEW_FILES_SINCE = f"""WITH {_PARSED}, {_STORED}, {_scored('stored')}
+SELECT l.line_id, l.region, l.year_month, l.amount, l.z_score, l.is_anomaly
+FROM labeled l JOIN billing_lines b ON b.line_id = l.line_id
+WHERE b.ingested_at >= TIMESTAMP '2024-01-01 00:00:00'"""
+
+FIT_HOSPITAL_MONTH_BASELINE = f"""WITH {_PARSED}
+SELECT hospital, year_month, CAST(count(*) AS BIGINT) AS n, round(avg(amount), 6) + 0.0 AS mean,
+       CASE WHEN bool_or(NOT isfinite(amount)) THEN CAST('NaN' AS DOUBLE)
+            ELSE round(stddev_pop(amount), 6) + 0.0 END AS std_dev
+FROM valid GROUP BY hospital, year_month"""
+
+LABEL_HOSPITAL_MONTH_BASELINE = f"""WITH {_PARSED},
+hb AS (SELECT hospital, year_month, round(avg(amount), 6) + 0.0 AS mean,
+              CASE WHEN bool_or(NOT isfinite(amount)) THEN CAST('NaN' AS DOUBLE)
+                   ELSE round(stddev_pop(amount), 6) + 0.0 END AS std_dev
+       FROM valid GROUP BY hospital, year_month),
+s AS (SELECT v.line_id, v.hospital, v.year_month, v.amount, b.std_dev,
+             CASE WHEN b.std_dev = 0 THEN 0.0 ELSE (v.amount - b.mean) / b.std_dev END AS z_score
+      FROM valid v JOIN hb b USING (hospital, year_month))
+SELECT line_id, hospital, year_month, amount, z_score,
+       (std_dev = 0 OR (NOT isnan(z_score) AND abs(z_score) >= 2.0)) AS is_anomaly FROM s"""
+
+BY_QUERY = {
+    "parse_billing_lines": PARSE_BILLING_LINES,
+    "quarantine_billing_lines": QUARANTINE_BILLING_LINES,
+    "fit_job_counters": FIT_JOB_COUNTERS,
+    "fit_region_month_baseline": FIT_REGION_MONTH_BASELINE,
+    "load_stored_baseline": LOAD_STORED_BASELINE,
+    "label_billing_fitted_baseline": LABEL_BILLING_FITTED_BASELINE,
+    "label_billing_stored_baseline": LABEL_BILLING_STORED_BASELINE,
+    "label_job_counters": LABEL_JOB_COUNTERS,
+    "billing_rows_without_baseline": BILLING_ROWS_WITHOUT_BASELINE,
+    "full_anomaly_run": FULL_ANOMALY_RUN,
+    "full_anomaly_run_stored_baseline": FULL_ANOMALY_RUN_STORED_BASELINE,
+    "count_anomalies_from_labeled_lines": COUNT_ANOMALIES_FROM_LABELED_LINES,
+    "count_job_counters": COUNT_JOB_COUNTERS,
+    "quarantine_labeled_lines": QUARANTINE_LABELED_LINES,
+    "zero_deviation_groups": ZERO_DEVIATION_GROUPS,
+    "nonfinite_amount_groups": NONFINITE_AMOUNT_GROUPS,
+    "compare_fitted_vs_stored_baseline": COMPARE_FITTED_VS_STORED_BASELINE,
+    "merge_fitted_into_stored_baseline": MERGE_FITTED_INTO_STORED_BASELINE,
+    "baseline_text_round_trip": BASELINE_TEXT_ROUND_TRIP,
+    "baseline_drift_month_over_month": BASELINE_DRIFT_MONTH_OVER_MONTH,
+    "label_against_previous_month_baseline": LABEL_AGAINST_PREVIOUS_MONTH_BASELINE,
+    "label_new_files_since": LABEL_NEW_FILES_SINCE,
+    "fit_hospital_month_baseline": FIT_HOSPITAL_MONTH_BASELINE,
+    "label_hospital_month_baseline": LABEL_HOSPITAL_MONTH_BASELINE,
+}
