@@ -187,6 +187,108 @@ s AS (SELECT v.line_id, v.hospital, v.year_month, v.amount, b.std_dev,
 SELECT line_id, hospital, year_month, amount, z_score,
        (std_dev = 0 OR (NOT isnan(z_score) AND abs(z_score) >= 2.0)) AS is_anomaly FROM s"""
 
+_YM = "'[0-9]{4}-(0[1-9]|1[0-2])'"
+_LABELED_FITTED = f"{_PARSED}, {_FITTED}, {_scored('fitted')}"
+_COUNTS = f"""{_LABELED_FITTED},
+counts AS (SELECT region, CAST(count(*) AS BIGINT) AS anomaly_count FROM labeled WHERE is_anomaly GROUP BY region)"""
+
+MONTHLY_REGION_TREND = f"""WITH {_PARSED},
+g AS (SELECT region, year_month, CAST(count(*) AS BIGINT) AS n, avg(amount) AS mean_amount,
+             stddev_samp(amount) AS std_amount FROM valid GROUP BY region, year_month)
+SELECT region, year_month,
+       CASE WHEN regexp_full_match(year_month, {_YM}) THEN CAST(year_month || '-01' AS DATE) END AS month_start,
+       n, mean_amount, std_amount,
+       mean_amount - 1.96 * std_amount / sqrt(n) AS band_low, mean_amount + 1.96 * std_amount / sqrt(n) AS band_high
+FROM g"""
+
+ZSCORE_SERIES = f"""WITH {_LABELED_FITTED}
+SELECT line_id, CASE WHEN regexp_full_match(year_month, {_YM}) THEN CAST(year_month || '-01' AS DATE) END AS month_start,
+       region, z_score, is_anomaly, 2.0::DOUBLE AS upper_line, -2.0::DOUBLE AS lower_line
+FROM labeled"""
+
+REGION_ANOMALY_RANKING = f"""WITH {_COUNTS}
+SELECT region, anomaly_count, CAST(rank() OVER (ORDER BY anomaly_count DESC) AS INTEGER) AS rank FROM counts"""
+
+ANOMALIES_PER_MILLION = f"""WITH {_COUNTS}
+SELECT c.region, c.anomaly_count, h.population,
+       CASE WHEN h.population IS NULL OR h.population = 0 THEN NULL
+            ELSE c.anomaly_count * 1000000.0 / h.population END AS per_million
+FROM counts c LEFT JOIN health_regions h ON h.region = c.region"""
+
+ATTACH_REGION_POPULATION = f"""WITH {_PARSED}
+SELECT v.line_id, v.region, h.population FROM valid v LEFT JOIN health_regions h ON h.region = v.region"""
+
+YEARLY_AMOUNT_DISTRIBUTION = f"""WITH {_PARSED}
+SELECT region, substr(year_month, 1, 4) AS year, CAST(count(*) AS BIGINT) AS n, min(amount) AS min_amount,
+       quantile_cont(amount, 0.5) AS median_amount, max(amount) AS max_amount
+FROM valid WHERE isfinite(amount) GROUP BY region, substr(year_month, 1, 4)"""
+
+ANOMALIES_PER_REGION_MONTH = f"""WITH {_LABELED_FITTED}
+SELECT region, year_month, CAST(count(*) AS BIGINT) AS labeled_rows,
+       CAST(count_if(is_anomaly) AS BIGINT) AS anomaly_count FROM labeled GROUP BY region, year_month"""
+
+ANOMALY_RATE_PER_REGION = f"""WITH {_LABELED_FITTED}
+SELECT region, CAST(count(*) AS BIGINT) AS labeled_rows, CAST(count_if(is_anomaly) AS BIGINT) AS anomaly_count,
+       count_if(is_anomaly) / count(*) AS rate FROM labeled GROUP BY region"""
+
+ANOMALY_TAILS_PER_REGION = f"""WITH {_LABELED_FITTED}
+SELECT region, CAST(count_if(z_score >= 2.0) AS BIGINT) AS high, CAST(count_if(z_score <= -2.0) AS BIGINT) AS low,
+       CAST(count_if(std_dev = 0) AS BIGINT) AS zero_deviation
+FROM labeled WHERE is_anomaly GROUP BY region"""
+
+ZSCORE_HISTOGRAM = f"""WITH {_LABELED_FITTED}
+SELECT region, floor(z_score / 0.5) * 0.5 AS bucket_low, CAST(count(*) AS BIGINT) AS n
+FROM labeled WHERE isfinite(z_score) GROUP BY region, floor(z_score / 0.5) * 0.5"""
+
+TOP_HOSPITALS_BY_ANOMALIES = f"""WITH {_LABELED_FITTED},
+h AS (SELECT hospital, CAST(count(*) AS BIGINT) AS anomaly_count FROM labeled WHERE is_anomaly GROUP BY hospital),
+r AS (SELECT hospital, anomaly_count, CAST(rank() OVER (ORDER BY anomaly_count DESC) AS INTEGER) AS rank FROM h)
+SELECT hospital, anomaly_count, rank FROM r WHERE rank <= 20"""
+
+REGION_SPELLING_VARIANTS = f"""WITH {_PARSED},
+s AS (SELECT region, count(*) AS lines FROM valid GROUP BY region)
+SELECT lower(region) AS folded, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(lines) AS BIGINT) AS lines
+FROM s GROUP BY lower(region) HAVING count(*) >= 2"""
+
+DUPLICATE_BILLING_LINES = """SELECT line, CAST(count(*) AS BIGINT) AS occurrences, min(line_id) AS first_line_id
+FROM billing_lines GROUP BY line HAVING count(*) > 1"""
+
+BILLING_FILE_QUALITY = f"""WITH {_PARSED}
+SELECT source_file, max(ingested_at) AS ingested_at, CAST(count(*) AS BIGINT) AS total_lines,
+       CAST(count_if(reason IS NULL) AS BIGINT) AS valid_lines,
+       CAST(count_if(reason = 'MALFORMED_LINE') AS BIGINT) AS malformed_line,
+       CAST(count_if(reason = 'INVALID_FIELDS') AS BIGINT) AS invalid_fields,
+       CAST(count_if(reason = 'INVALID_BILLING_AMOUNT') AS BIGINT) AS invalid_billing_amount
+FROM cls GROUP BY source_file"""
+
+_NATION_ORDERS = """
+no AS (SELECT o.o_orderkey, n.n_name AS nation, strftime(o.o_orderdate, '%Y-%m') AS year_month,
+              o.o_totalprice AS amount
+       FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey JOIN nation n ON c.c_nationkey = n.n_nationkey
+       WHERE n.n_name IS NOT NULL AND o.o_orderdate IS NOT NULL AND o.o_totalprice IS NOT NULL),
+nb AS (SELECT nation, year_month, CAST(count(*) AS BIGINT) AS n, round(avg(amount), 6) + 0.0 AS mean,
+              round(stddev_pop(amount), 6) + 0.0 AS std_dev FROM no GROUP BY nation, year_month)"""
+
+NATION_MONTH_ORDER_BASELINE = f"""WITH {_NATION_ORDERS}
+SELECT nation, year_month, n, mean, std_dev FROM nb"""
+
+NATION_ORDER_ANOMALIES = f"""WITH {_NATION_ORDERS},
+s AS (SELECT no.nation, nb.std_dev, CASE WHEN nb.std_dev = 0 THEN 0.0 ELSE (no.amount - nb.mean) / nb.std_dev END AS z
+      FROM no JOIN nb USING (nation, year_month))
+SELECT nation, CAST(count(*) AS BIGINT) AS anomaly_count FROM s
+WHERE std_dev = 0 OR (NOT isnan(z) AND abs(z) >= 2.0) GROUP BY nation"""
+
+EVENT_TYPE_ANOMALIES = """WITH
+e AS (SELECT event_type, strftime(ts, '%Y-%m') AS year_month, value FROM events
+      WHERE event_type IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL),
+b AS (SELECT event_type, year_month, round(avg(value), 6) + 0.0 AS mean,
+             CASE WHEN bool_or(NOT isfinite(value)) THEN CAST('NaN' AS DOUBLE)
+                  ELSE round(stddev_pop(value), 6) + 0.0 END AS std_dev FROM e GROUP BY event_type, year_month),
+s AS (SELECT e.event_type, b.std_dev, CASE WHEN b.std_dev = 0 THEN 0.0 ELSE (e.value - b.mean) / b.std_dev END AS z
+      FROM e JOIN b USING (event_type, year_month))
+SELECT event_type, CAST(count(*) AS BIGINT) AS anomaly_count FROM s
+WHERE std_dev = 0 OR (NOT isnan(z) AND abs(z) >= 2.0) GROUP BY event_type"""
+
 BY_QUERY = {
     "parse_billing_lines": PARSE_BILLING_LINES,
     "quarantine_billing_lines": QUARANTINE_BILLING_LINES,
@@ -212,4 +314,21 @@ BY_QUERY = {
     "label_new_files_since": LABEL_NEW_FILES_SINCE,
     "fit_hospital_month_baseline": FIT_HOSPITAL_MONTH_BASELINE,
     "label_hospital_month_baseline": LABEL_HOSPITAL_MONTH_BASELINE,
+    "monthly_region_trend": MONTHLY_REGION_TREND,
+    "zscore_series": ZSCORE_SERIES,
+    "region_anomaly_ranking": REGION_ANOMALY_RANKING,
+    "anomalies_per_million": ANOMALIES_PER_MILLION,
+    "attach_region_population": ATTACH_REGION_POPULATION,
+    "yearly_amount_distribution": YEARLY_AMOUNT_DISTRIBUTION,
+    "anomalies_per_region_month": ANOMALIES_PER_REGION_MONTH,
+    "anomaly_rate_per_region": ANOMALY_RATE_PER_REGION,
+    "anomaly_tails_per_region": ANOMALY_TAILS_PER_REGION,
+    "zscore_histogram": ZSCORE_HISTOGRAM,
+    "top_hospitals_by_anomalies": TOP_HOSPITALS_BY_ANOMALIES,
+    "region_spelling_variants": REGION_SPELLING_VARIANTS,
+    "duplicate_billing_lines": DUPLICATE_BILLING_LINES,
+    "billing_file_quality": BILLING_FILE_QUALITY,
+    "nation_month_order_baseline": NATION_MONTH_ORDER_BASELINE,
+    "nation_order_anomalies": NATION_ORDER_ANOMALIES,
+    "event_type_anomalies": EVENT_TYPE_ANOMALIES,
 }
