@@ -332,3 +332,31 @@ BY_QUERY = {
     "nation_order_anomalies": NATION_ORDER_ANOMALIES,
     "event_type_anomalies": EVENT_TYPE_ANOMALIES,
 }
+
+_TRIMMED_DAY = r"""
+t AS (SELECT record_id, ingested_at, regexp_replace(admission_date, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS d
+      FROM admissions),
+v AS (SELECT record_id, ingested_at, substr(d, 1, 7) AS admission_month,
+             CAST(try_strptime(d, '%Y-%m-%d') AS DATE) AS admission_day
+      FROM t WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))"""
+
+DEDUP_ADMISSIONS = "SELECT DISTINCT ON (record_id) * FROM admissions"
+
+LATE_ARRIVING_ADMISSIONS = f"""WITH {_TRIMMED_DAY},
+r AS (SELECT DISTINCT record_id, admission_month, admission_day, ingested_at FROM v WHERE admission_day IS NOT NULL)
+SELECT admission_month, CAST(count(*) AS BIGINT) AS records,
+       CAST(count_if(ingested_at >= CAST(admission_day + INTERVAL 30 DAY AS TIMESTAMP)) AS BIGINT) AS late_records,
+       count_if(ingested_at >= CAST(admission_day + INTERVAL 30 DAY AS TIMESTAMP)) / count(*) AS late_share
+FROM r GROUP BY admission_month"""
+
+DAILY_ADMISSION_COUNTS = f"""WITH {_TRIMMED_DAY}
+SELECT admission_day, CAST(count(DISTINCT record_id) AS BIGINT) AS admissions
+FROM v WHERE admission_day IS NOT NULL GROUP BY admission_day"""
+
+UNMAPPED_ADMISSIONS_COUNT = "SELECT CAST(count_if(hospital IS NULL) AS BIGINT) AS unmapped_rows FROM admissions"
+
+BY_QUERY.update({
+    "dedup_admissions": DEDUP_ADMISSIONS,
+    "late_arriving_admissions": LATE_ARRIVING_ADMISSIONS,
+    "unmapped_admissions_count": UNMAPPED_ADMISSIONS_COUNT,
+})
