@@ -21,8 +21,9 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
 
 
-def reject_counters(reason: Column = F.col("reason")) -> list[Column]:
-    """``total_lines`` and one counter per reject reason."""
+def reject_counters(reason: Column | None = None) -> list[Column]:
+    """``total_lines`` and one counter per reject reason (default column ``reason``)."""
+    reason = F.col("reason") if reason is None else reason
     return [F.count(F.lit(1)).alias("total_lines"),
             count_if(reason == MALFORMED_LINE).alias("malformed_line"),
             count_if(reason == INVALID_FIELDS).alias("invalid_fields"),
