@@ -31,20 +31,19 @@ def exact_median(spark: SparkSession, rows: DataFrame, keys: Sequence[str], valu
                          F.col("_b")[1].alias("_hi"))
     if materialize is not None:
         stats = materialize(stats)
-    tagged = rows.join(stats.select(*keys, "_lo", "_hi"), keys)
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    ranked = inside.withColumn("_cum", F.sum("_c").over(running))
-    placed = ranked.join(below, keys).join(stats.select(*keys, "n"), keys)
-    reach = F.col("_below") + F.col("_cum")
+    # One pass places every row: below the bracket (counted only), inside it
+    # (counted per distinct value) or above it (dropped).
+    tagged = rows.join(stats.select(*keys, "_lo", "_hi"), keys).where(F.col(value) <= F.col("_hi"))
+    inside = F.col(value) >= F.col("_lo")
+    placed = tagged.groupBy(*keys, F.when(inside, F.col(value)).alias("_v")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_v")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = placed.withColumn("_reach", F.sum("_c").over(running)).join(stats.select(*keys, "n"), keys)
     r1 = F.floor((F.col("n") + 1) / 2)
     r2 = F.floor(F.col("n") / 2) + 1
-    mids = placed.groupBy(*keys).agg(F.min(F.when(reach >= r1, F.col(value))).alias("_v1"),
-                                     F.min(F.when(reach >= r2, F.col(value))).alias("_v2"),
-                                     F.min("_below").alias("_below_min"))
+    mids = ranked.groupBy(*keys).agg(F.min(F.when(F.col("_reach") >= r1, F.col("_v"))).alias("_v1"),
+                                     F.min(F.when(F.col("_reach") >= r2, F.col("_v"))).alias("_v2"))
     checked = F.when(F.col("_v1").isNull() | F.col("_v2").isNull(),
                      F.raise_error(F.lit("median bracket missed the middle ranks")))
     median = F.coalesce(checked, F.col("_v1") + (F.col("_v2") - F.col("_v1")) * 0.5)

@@ -9,7 +9,7 @@ folder (see :mod:`billwatch.session`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billwatch.functions.dates import month_start, previous_month, valid_year_month
@@ -242,26 +242,29 @@ def iterative_trimmed_baseline(spark: SparkSession, tables: str, threshold: floa
         "history", path=f"{folder}/history-1")
     rounds = 1
     while True:
+        # Kept before this round: passes every earlier round; kept now: passes this one too.
         joined = lines.join(history, keys)
         kept_before = F.forall(F.slice("hist", 1, F.size("hist") - 1), keeps)
         kept_now = F.forall("hist", keeps)
         step = joined.groupBy(*keys).agg(
+            F.first("hist").alias("hist"),
             F.round(F.avg(F.when(kept_now, F.col("amount"))), 6).alias("mean"),
             F.round(F.stddev_pop(F.when(kept_now, F.col("amount"))), 6).alias("std_dev"),
             count_if(kept_now).alias("n_kept"),
-            count_if(kept_before & ~kept_now).alias("removed"),
-            F.first("hist").alias("hist"))
-        step = materialize(spark, step, "step", path=f"{folder}/step-{rounds}")
-        removed = step.agg(F.sum("removed")).first()[0] or 0
+            count_if(kept_before & ~kept_now).alias("removed"))
+        observation = Observation(f"trim-round-{rounds}")
+        step = step.observe(observation, F.coalesce(F.sum("removed"), F.lit(0)).alias("removed"))
+        history = materialize(spark, step.select(
+            *keys, F.concat("hist", F.array(F.struct("mean", "std_dev"))).alias("hist"), "n_kept"),
+            "history", path=f"{folder}/history-{rounds + 1}")
+        removed = observation.get["removed"]
         if removed == 0 or rounds >= max_rounds:
             break
         rounds += 1
-        history = materialize(
-            spark, step.select(*keys, F.concat("hist", F.array(F.struct("mean", "std_dev"))).alias("hist")),
-            "history", path=f"{folder}/history-{rounds}")
-    # The last pass fitted the lines kept after the last round; when that round
-    # removed nothing these are also that round's statistics.
-    final = step.select(*keys, "mean", "std_dev", "n_kept")
+    # The last entry is the fit of the lines kept after the last round; when
+    # that round removed nothing these are also that round's statistics.
+    final = history.select(*keys, F.element_at("hist", -1).alias("s"), "n_kept") \
+        .select(*keys, "s.mean", "s.std_dev", "n_kept")
     return final.withColumn("rounds", F.lit(rounds))
 
 

@@ -55,18 +55,21 @@ def classify_billing_lines(lines: DataFrame, line_col: str = "line", keep_line:
                              if with_hospital else []))
     staged = staged.withColumn("reason", reason_from(staged))
     ok = F.col("reason").isNull()
-    extra = [F.when(ok, F.col("_hospital")).alias("hospital")] if with_hospital else []
-    passthrough = [c for c in lines.columns if keep_line or c != line_col]
-    return staged.select(
-        *passthrough,
-        "field_count",
+    parsed = [
+        F.col("field_count"),
         F.when(ok, F.col("_region")).alias("region"),
         F.when(ok, F.col("_date")).alias("admission_date"),
         F.when(ok, year_month_of(F.col("_date"))).alias("year_month"),
         F.when(ok, parse_java_double(F.col("_amount_text"))).alias("amount"),
-        *extra,
-        "reason",
-    )
+        *([F.when(ok, F.col("_hospital")).alias("hospital")] if with_hospital else []),
+        F.col("reason"),
+    ]
+    passthrough = [c for c in lines.columns if keep_line or c != line_col]
+    # The parsed columns leave through a one-row generator.  A filter on them
+    # (say, valid lines only) then stays above the generator instead of being
+    # pushed down with the whole parse inlined, which would tokenize every
+    # line twice.
+    return staged.select(*passthrough, F.inline(F.array(F.struct(*parsed))))
 
 
 def reason_from(staged: DataFrame) -> Column:
