@@ -1,8 +1,8 @@
 """Every named query of the library by name, for the tests."""
 
-from billwatch.plans import billing, enrichment, orders, reports
+from billwatch.plans import billing, enrichment, models, orders, reports
 
-MODULES = (billing, enrichment, reports, orders)
+MODULES = (billing, enrichment, reports, orders, models)
 
 
 def query(name):
