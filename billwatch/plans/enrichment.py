@@ -154,8 +154,11 @@ def enrich_admission_regions(spark: SparkSession, tables: str, seed: int = DEFAU
 def unmapped_admissions_count(spark: SparkSession, tables: str) -> DataFrame:
     """Admission rows that enrichment filled with region Unknown (a NULL hospital)."""
     table = admissions(spark, tables)
-    plan = plan_assignment(spark, table, health_regions(spark, tables))
-    spelling_map = plan.spellings.join(plan.mapping, "hospital_cleaned").select("hospital", "hospital_cleaned", "region")
+    folder = run_folder(spark, "unmapped")
+    plan = plan_assignment(spark, table, health_regions(spark, tables), folder=folder)
+    spelling_map = materialize(
+        spark, plan.spellings.join(plan.mapping, "hospital_cleaned").select("hospital", "hospital_cleaned", "region"),
+        "spelling-map", path=f"{folder}/spelling_map")
     enriched = attach_regions(table, spelling_map)
     return enriched.agg(count_if(F.col("region") == UNKNOWN_REGION).alias("unmapped_rows"))
 

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+# Tables whose rows carry the per-row work (parsing, cleaning, scoring).
+FACT_TABLES = frozenset({"billing_lines", "labeled_lines", "admissions", "orders", "events"})
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
 
-    With ``spread``, a table that yields fewer input splits than the session
-    has cores is spread over the cores (see :func:`spread_splits`).
+    A fact table that yields fewer input splits than the session has cores is
+    spread over the cores (see :func:`spread_splits`); small dimension tables
+    are read as they are and broadcast by size.  ``spread`` overrides this.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread is None:
+        spread = name in FACT_TABLES
     return spread_splits(spark, df) if spread else df
 
 
