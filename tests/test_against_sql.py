@@ -2,7 +2,7 @@
 
 import pytest
 
-from billwatch.plans.reference_sql import BY_QUERY
+from billwatch.plans.duckdb_sql import BY_QUERY
 from frames import compare, duckdb_over
 from queries import query
 
