@@ -106,7 +106,8 @@ def label_job_counters(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_anomalies_from_labeled_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Run the count job over labeled text lines and return counts per region."""
-    return count_job(spark, read_table(spark, tables, "labeled_lines"), run_folder(spark, "count")).table
+    counts = count_job(spark, read_table(spark, tables, "labeled_lines"), run_folder(spark, "count")).table
+    return counts.orderBy("region")
 
 
 def count_job_counters(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,17 +170,23 @@ def compare_fitted_vs_stored_baseline(spark: SparkSession, tables: str) -> DataF
 
 
 def label_new_files_since(spark: SparkSession, tables: str, since: str = "2024-01-01 00:00:00",
-                          out: str | None = None) -> DataFrame:
-    """Label only files uploaded at or after ``since`` and add them to the labeled output.
-
-    The labeled output is partitioned by ``period`` (the ``since`` value);
-    writing uses dynamic partition overwrite, so earlier periods stay as they
-    are and rerunning a period replaces only that period's rows.
+                          until: str | None = None, out: str | None = None) -> DataFrame:
+    """Label only files uploaded in ``[since, until)`` and add them to the labeled output.
+
+    The labeled output is partitioned by ``period`` (named after the bounds).
+    It is written with dynamic partition overwrite, so earlier periods stay as
+    they are and rerunning a period replaces only that period's rows.
+    Labeling consecutive periods and taking the union equals labeling their
+    whole span at once.
     """
     target = out or run_folder(spark, "labeled-by-period")
-    lines = billing_lines(spark, tables).where(F.col("ingested_at") >= F.to_timestamp_ntz(F.lit(since)))
+    arrived = F.col("ingested_at") >= F.to_timestamp_ntz(F.lit(since))
+    if until is not None:
+        arrived = arrived & (F.col("ingested_at") < F.to_timestamp_ntz(F.lit(until)))
+    lines = billing_lines(spark, tables).where(arrived)
     scored = score_rows(valid_billing(lines), stored_baseline(spark, tables))
-    period = F.lit(since.replace(":", "").replace(" ", "T"))
+    name = since if until is None else f"{since}--{until}"
+    period = F.lit(name.replace(":", "").replace(" ", "T"))
     (scored.select(*LABELED_COLUMNS, period.alias("period")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(target))
     written = spark.read.parquet(target).where(F.col("period") == period)

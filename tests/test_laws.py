@@ -89,3 +89,25 @@ def test_kept_rows_law_between_label_and_missing(spark, data_dir):
     valid = valid_billing(spark.read.parquet(f"{tables}/billing_lines.parquet")).select("line_id")
     assert labeled.intersect(missing).count() == 0
     assert labeled.union(missing).count() == valid.count()
+
+
+def test_labeling_by_period_appends_and_reruns(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    first = billing.label_new_files_since(spark, tables, since="2021-01-01 00:00:00", until="2023-01-01 00:00:00",
+                                          out=scratch).count()
+    second = billing.label_new_files_since(spark, tables, since="2023-01-01 00:00:00", out=scratch).count()
+    again = billing.label_new_files_since(spark, tables, since="2023-01-01 00:00:00", out=scratch).count()
+    everything = spark.read.parquet(scratch)
+    whole = billing.label_billing_stored_baseline(spark, tables).count()
+    assert everything.count() == everything.select("line_id").distinct().count() == whole
+    assert first + second == whole and again == second
+
+
+def test_merge_is_idempotent(spark, data_dir):
+    from billwatch.operators.baseline import merge_baselines
+    tables = f"{data_dir}/sf0.001"
+    fitted = billing.fitted_baseline(spark, tables)
+    once = merge_baselines(billing.stored_baseline(spark, tables), fitted)
+    twice = merge_baselines(once.drop("source"), fitted)
+    key = lambda df: sorted((r.region, r.year_month, str(r.mean), str(r.std_dev)) for r in df.collect())
+    assert key(once) == key(twice)
