@@ -198,7 +198,9 @@ def dedup_admissions(spark: SparkSession, tables: str, out: str | None = None) -
 
 def late_arriving_admissions(spark: SparkSession, tables: str, late_days: int = 30) -> DataFrame:
     """Per admission month: records, those ingested 30+ days after admission, and the share."""
-    table = admissions(spark, tables).dropDuplicates(["record_id"])
+    # Copies share every value, so only the needed columns are deduplicated.
+    table = admissions(spark, tables).select("record_id", "admission_date", "ingested_at") \
+        .dropDuplicates(["record_id"])
     date_text = trim_control(F.col("admission_date"))
     day = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date_text, "yyyy-MM-dd"))
     rows = table.select(F.substring(date_text, 1, 7).alias("admission_month"), day.alias("_day"),

@@ -171,11 +171,20 @@ def region_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_billing_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Line texts occurring more than once, how often, and the first line_id.
 
-    The count is partial per input partition, so a text repeated across a
-    third of the table collapses before the shuffle.
+    Two passes keep the shuffle small: lines are first counted by a 64-bit
+    hash and their length (16 bytes a row instead of the whole text), and
+    only lines whose hash occurs twice or more are grouped by their exact
+    text.  Hash collisions are therefore harmless; every count is exact.
+    Both passes aggregate partially, so a text repeated across a third of the
+    table collapses before the shuffle.
     """
-    lines = read_table(spark, tables, "billing_lines")
-    g = lines.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_id").alias("first_line_id"))
+    lines = read_table(spark, tables, "billing_lines").select(
+        "line_id", "line", F.xxhash64("line").alias("_h"), F.length("line").alias("_n"))
+    repeated = lines.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+    candidates = lines.join(materialize(spark, repeated.select("_h", "_n"), "repeated-hashes"),
+                            ["_h", "_n"], "left_semi")
+    g = candidates.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"),
+                                       F.min("line_id").alias("first_line_id"))
     return g.where(F.col("occurrences") > 1)
 
 
