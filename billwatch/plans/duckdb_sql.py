@@ -360,3 +360,25 @@ BY_QUERY.update({
     "late_arriving_admissions": LATE_ARRIVING_ADMISSIONS,
     "unmapped_admissions_count": UNMAPPED_ADMISSIONS_COUNT,
 })
+
+ANOMALY_PERSISTENCE_PER_REGION = f"""WITH {_LABELED_FITTED},
+f AS (SELECT DISTINCT region, year_month FROM labeled
+      WHERE is_anomaly AND std_dev <> 0 AND regexp_full_match(year_month, {_YM})),
+i AS (SELECT region, year_month,
+             CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER)
+             - row_number() OVER (PARTITION BY region ORDER BY year_month) AS island FROM f),
+r AS (SELECT region, count(*) AS len FROM i GROUP BY region, island)
+SELECT region, CAST((SELECT count(*) FROM f WHERE f.region = r.region) AS BIGINT) AS flagged_months,
+       CAST(max(len) AS BIGINT) AS longest_run,
+       (SELECT max(year_month) FROM f WHERE f.region = r.region) AS last_flagged_month
+FROM r GROUP BY region"""
+
+BASELINE_COVERAGE_GAPS = f"""WITH {_PARSED}, {_STORED}
+SELECT region, year_month, CAST(count(*) AS BIGINT) AS lines FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.region = v.region AND s.year_month = v.year_month)
+GROUP BY region, year_month"""
+
+BY_QUERY.update({
+    "anomaly_persistence_per_region": ANOMALY_PERSISTENCE_PER_REGION,
+    "baseline_coverage_gaps": BASELINE_COVERAGE_GAPS,
+})

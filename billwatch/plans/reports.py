@@ -7,10 +7,10 @@ tables behind them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billwatch.functions.dates import month_start
+from billwatch.functions.dates import month_start, valid_year_month
 from billwatch.operators.baseline import fit_baseline
 from billwatch.operators.counting import count_flags, count_if, reject_counters
 from billwatch.operators.quantiles import approx_quantiles, competition_rank, exact_median
@@ -200,3 +200,39 @@ def file_quality(parsed: DataFrame) -> DataFrame:
                                           count_if(F.col("reason").isNull()).alias("valid_lines"))
     return g.select("source_file", "ingested_at", "total_lines", "valid_lines", "malformed_line",
                     "invalid_fields", "invalid_billing_amount")
+
+
+def anomaly_persistence_per_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Months with z-score flags per region and the longest run of consecutive flagged months.
+
+    Only flags from a nonzero deviation count (a one-line group is always
+    flagged and says nothing about persistence), and only ``YYYY-MM`` months.
+    Runs are found as islands: a month's number minus its rank within the
+    region is constant along a run of consecutive months.  The windows run
+    over the small table of flagged region-months, one partition per region.
+    """
+    s = labeled_fitted(spark, tables)
+    flagged = (s.where(F.col("is_anomaly") & ~F.col("std_dev_zero") & valid_year_month(F.col("year_month")))
+               .select("region", "year_month").distinct())
+    month_no = F.substring("year_month", 1, 4).cast("int") * 12 + F.substring("year_month", 6, 2).cast("int")
+    by_month = Window.partitionBy("region").orderBy("year_month")
+    islands = flagged.withColumn("_island", month_no - F.row_number().over(by_month))
+    runs = islands.groupBy("region", "_island").agg(F.count(F.lit(1)).alias("_len"))
+    per_region = flagged.groupBy("region").agg(F.count(F.lit(1)).alias("flagged_months"),
+                                               F.max("year_month").alias("last_flagged_month"))
+    longest = runs.groupBy("region").agg(F.max("_len").alias("longest_run"))
+    return per_region.join(longest, "region").select("region", "flagged_months", "longest_run",
+                                                      "last_flagged_month")
+
+
+def baseline_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid billing lines per region and month that the stored baseline does not cover.
+
+    These lines are dropped by labeling against the stored baseline; the
+    table tells which region-months to refit first.
+    """
+    from billwatch.plans.billing import stored_baseline
+    valid = _valid(spark, tables)
+    keys = stored_baseline(spark, tables).select("region", "year_month")
+    missing = valid.join(keys, ["region", "year_month"], "left_anti")
+    return missing.groupBy("region", "year_month").agg(F.count(F.lit(1)).alias("lines"))
