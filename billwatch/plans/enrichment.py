@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billwatch.functions.text import trim_control
@@ -138,11 +138,12 @@ def enrich_job(spark: SparkSession, table: DataFrame, weights: DataFrame, out: s
         spark, plan.spellings.join(plan.mapping, "hospital_cleaned").select(col, "hospital_cleaned", "region"),
         "spelling-map", path=f"{out}/work/spelling_map")
     enriched = attach_regions(table, spelling_map, col)
-    write_table(enriched, f"{out}/enriched_table")
+    observation = Observation("enrich")
+    write_table(enriched.observe(observation, count_if(F.col("region") == UNKNOWN_REGION).alias("unmapped")),
+                f"{out}/enriched_table")
     result = spark.read.parquet(f"{out}/enriched_table")
     write_enriched_csv(result, f"{out}/enriched_csv")
-    unmapped = result.where(F.col("region") == UNKNOWN_REGION).count()
-    return EnrichResult(result, unmapped, f"{out}/enriched_csv")
+    return EnrichResult(result, int(observation.get["unmapped"]), f"{out}/enriched_csv")
 
 
 def enrich_admission_regions(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -172,9 +173,12 @@ def enrich_then_detect_admissions(spark: SparkSession, tables: str, seed: int =
         "record_id", "region", F.substring(date, 1, 7).alias("year_month"),
         F.col("billing_amount").alias("amount"),
         (F.col("billing_amount").isNotNull() & (F.length(date) >= 7)).alias("_valid"))
-    rejected = rows.where(~F.col("_valid")).count()
+    observation = Observation("enrich-detect")
+    observed = rows.observe(observation, count_if(~F.col("_valid")).alias("rejected"))
+    baseline = materialize(spark, fit_baseline(observed.where(F.col("_valid"))), "baseline",
+                           path=f"{out}/baseline")
+    rejected = int(observation.get["rejected"])
     valid = rows.where(F.col("_valid")).drop("_valid")
-    baseline = materialize(spark, fit_baseline(valid), "baseline", path=f"{out}/baseline")
     labeled = materialize(spark, score_rows(valid, baseline).select(
         "record_id", "region", "year_month", "amount", "z_score", "is_anomaly"), "labeled",
         path=f"{out}/labeled")
