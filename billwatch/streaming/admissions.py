@@ -72,16 +72,25 @@ def windowed_hospital_stream(spark: SparkSession, landing: str, out: str, latene
                              files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Admissions per hospital and admission day in event-time windows, with a lateness limit.
 
-    The event time is the admission day.  Records more than ``lateness``
-    behind the latest admission day seen are dropped, and a day's window is
-    written once the watermark passes it (append mode), so state is bounded.
+    The event time is the admission day.  A record that reaches the landing
+    zone more than ``lateness`` after its admission day is dropped, whatever
+    batch it arrives in; re-sent copies of a record are counted once.  The
+    watermark trails the latest admission day by ``lateness``; a day's window
+    is written once the watermark passes it (append mode), so all state is
+    bounded.
     """
     outputs = StreamOutputs(out)
     rows = file_stream(spark, landing, ADMISSIONS_SCHEMA, files_per_trigger)
-    events = rows.select(standardize_name(F.col("hospital")).alias("hospital"),
-                         admission_day(F.col("admission_date")).cast("timestamp").alias("admitted_at")) \
+    events = rows.select("record_id", standardize_name(F.col("hospital")).alias("hospital"),
+                         admission_day(F.col("admission_date")).cast("timestamp").alias("admitted_at"),
+                         F.col("ingested_at").cast("timestamp").alias("_arrived")) \
         .where(F.col("admitted_at").isNotNull() & F.col("hospital").isNotNull())
-    windowed = (events.withWatermark("admitted_at", lateness)
+    # A record arriving more than `lateness` after its admission day is too late.  The rule is
+    # explicit because a watermark only bounds state: rows behind it may still be aggregated.
+    on_time = events.where(F.col("_arrived") <= F.col("admitted_at") + F.expr(f"INTERVAL {lateness}"))
+    # Re-sent copies share the admission day, so they are dropped within the same watermark.
+    events = on_time.withWatermark("admitted_at", lateness).dropDuplicatesWithinWatermark(["record_id"])
+    windowed = (events
                 .groupBy(F.window("admitted_at", "1 day"), "hospital")
                 .agg(F.count(F.lit(1)).alias("admissions")))
     flat = windowed.select("hospital", F.col("window.start").alias("window_start"),

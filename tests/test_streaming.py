@@ -84,3 +84,29 @@ def test_dedup_stream_passes_each_record_once(spark, scratch):
         out = sa.dedup_stream(spark, f"{landing}/*", f"{scratch}/dedup", files_per_trigger=1)
     ids = sorted(r.record_id for r in out.collect())
     assert ids == [1, 2, 3]
+
+
+def test_windowed_counts_drop_too_late_records_and_copies(spark, scratch):
+    full = ("record_id BIGINT, patient_name STRING, age INT, gender STRING, blood_type STRING, medical_condition STRING, "
+            "admission_date STRING, doctor STRING, hospital STRING, insurance_provider STRING, billing_amount DOUBLE, "
+            "room_number INT, admission_type STRING, discharge_date STRING, medication STRING, test_results STRING, "
+            "ingested_at TIMESTAMP_NTZ")
+    names = [c.split()[0] for c in full.split(", ")]
+    # Made-up admissions in three arriving files: the second file holds a copy of record 1 and the
+    # third a record that arrives five months after its admission day, which is too late.
+    waves = [[(1, "2024-01-01", "clinique a"), (2, "2024-01-01", "Clinic A"), (3, "2024-01-02", "Clinic A")],
+             [(1, "2024-01-01", "clinique a"), (4, "2024-03-10", "Clinic A")],
+             [(5, "2024-01-03", "Clinic A"), (6, "2024-03-20", "Clinic A")]]
+    landing = f"{scratch}/adm"
+    for n, wave in enumerate(waves):
+        rows = [tuple({"record_id": r, "admission_date": d, "hospital": h,
+                       "ingested_at": dt.datetime(2024, 6, 1) if r == 5 else
+                       dt.datetime.fromisoformat(d) + dt.timedelta(days=3)}.get(c) for c in names)
+                for r, d, h in wave]
+        spark.createDataFrame(rows, full).coalesce(1).write.mode("overwrite").parquet(f"{landing}/{n:03d}")
+    out = sa.windowed_hospital_stream(spark, f"{landing}/*", f"{scratch}/win", lateness="30 days",
+                                      files_per_trigger=1)
+    got = {(r.hospital, r.window_start.date().isoformat()): r.admissions for r in out.collect()}
+    assert got[("Clinic A", "2024-01-01")] == 2
+    assert got[("Clinic A", "2024-01-02")] == 1
+    assert ("Clinic A", "2024-01-03") not in got
