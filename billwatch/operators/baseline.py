@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwatch.functions.dates import previous_month, valid_year_month
@@ -82,11 +82,3 @@ def month_over_month(baseline: DataFrame, group: str = "region") -> DataFrame:
         .otherwise(change / F.col("prev_mean"))
     return joined.select(group, "year_month", "mean", "prev_mean", change.alias("change"),
                          rel.alias("rel_change"))
-
-
-def running_total_ranges(quotas: DataFrame, order_col: str = "position",
-                         quota_col: str = "quota") -> DataFrame:
-    """``lo``/``hi`` rank bounds from quotas in declaration order (small table)."""
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hi = F.sum(quota_col).over(w)
-    return quotas.select("*", (hi - F.col(quota_col)).alias("lo"), hi.alias("hi"))

@@ -22,6 +22,7 @@ from billwatch.functions.numbers import (
     parse_stat_double,
 )
 from billwatch.functions.text import csv_field, csv_fields
+from billwatch.operators.baseline import last_wins
 
 MALFORMED_LINE = "MALFORMED_LINE"
 INVALID_FIELDS = "INVALID_FIELDS"
@@ -111,10 +112,7 @@ def load_stored_baseline(baseline_lines: DataFrame, line_col: str = "line",
         parse_stat_double(mean_text).alias("mean"),
         parse_stat_double(std_text).alias("std_dev"),
     )
-    latest = (typed.groupBy("region", "year_month")
-              .agg(F.max_by(F.struct("mean", "std_dev"), "_order").alias("_s")))
-    return latest.select("region", "year_month", F.col("_s.mean").alias("mean"),
-                         F.col("_s.std_dev").alias("std_dev"))
+    return last_wins(typed, ("region", "year_month"), "_order", ("mean", "std_dev"))
 
 
 LABELED_MIN_FIELDS = 5

@@ -149,3 +149,20 @@ def test_text_lines_keep_order_and_carriage_returns(spark, scratch):
     rows = read_text_lines(spark, path).orderBy("line_id").collect()
     assert [r.line for r in rows] == ["h1,h2\r", "x,1\r", "\r", "y,2"]
     assert [r.line_no for r in rows] == [1, 2, 3, 4]
+
+
+def test_enriched_csv_round_trip_and_scan_checks(spark, scratch):
+    from billwatch.sinks.text import write_enriched_csv
+    from billwatch.sources.tables import scan_csv
+    rows = [(1, " Hôpital, Nord ", 'say "hi"', 12.5), (2, None, "", -3.0)]
+    df = spark.createDataFrame(rows, "record_id long, hospital string, note string, billing_amount double")
+    write_enriched_csv(df, f"{scratch}/csv")
+    back = scan_csv(spark, f"{scratch}/csv", required=("hospital",))
+    got = sorted((r.record_id, r.hospital, r.billing_amount) for r in back.collect())
+    assert got == [(1, " Hôpital, Nord ", 12.5), (2, None, -3.0)]
+    assert dict(back.dtypes)["record_id"] == "int" and back.where("record_id = 1").first().note == 'say "hi"'
+    with pytest.raises(ValueError, match="missing"):
+        scan_csv(spark, f"{scratch}/csv", required=("Region",))
+    open(f"{scratch}/empty.csv", "w").close()
+    with pytest.raises(ValueError, match="empty"):
+        scan_csv(spark, f"{scratch}/empty.csv")
