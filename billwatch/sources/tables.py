@@ -63,7 +63,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.sum("_n").over(per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_n")).alias("_offset"),
         F.dense_rank().over(Window.orderBy("source_file")).alias("_file_no"))
-    numbered = raw.join(splits, ["source_file", "_block"])
+    # One row per input split, the same bound as the scan's task list, so the
+    # offsets are broadcast and the lines are never shuffled for numbering.
+    numbered = raw.join(F.broadcast(splits), ["source_file", "_block"])
     line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     return numbered.select(
         ((F.col("_file_no").cast("long") * F.lit(1 << 32)) + line_no).alias("line_id"),
