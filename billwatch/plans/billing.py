@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from billwatch.functions.dates import month_start, previous_month, valid_year_month
+from billwatch.functions.dates import previous_month, valid_year_month
 from billwatch.operators.baseline import (
     compare_baselines,
     fit_baseline,
     merge_baselines,
     month_over_month,
 )
-from billwatch.operators.counting import count_flags, count_if, label_counters, reject_counters
+from billwatch.operators.counting import count_if, label_counters, reject_counters
 from billwatch.operators.scoring import DEFAULT_THRESHOLD, is_flagged, score_rows, z_score
 from billwatch.plans.jobs import LABELED_COLUMNS, anomaly_pipeline, count_job, fit_job, label_job
 from billwatch.plans.staging import materialize
 from billwatch.session import run_folder
-from billwatch.sinks.text import write_baseline_text, write_table
+from billwatch.sinks.text import write_baseline_text
 from billwatch.sources.lines import (
     classify_billing_lines,
     load_stored_baseline as load_baseline_lines,
