@@ -53,7 +53,7 @@ def _python_clean(raw):
     return {"St Pierre Hospital": "St. Pierre Hospital", "Central Health Center": "Central Health Centre"}.get(s, s)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cleaning_matches_python_on_every_spelling(spark, data_dir, folder):
     got = enrichment.standardize_hospital_names(spark, f"{data_dir}/{folder}").collect()
     assert got
@@ -90,3 +90,17 @@ def test_empty_or_nameless_input_fails(spark, scratch):
 def test_name_cleaning_of_null_and_empty(spark):
     df = spark.createDataFrame([(None,), ("",), ("  clinique\t",)], "h string")
     assert [r.c for r in df.select(standardize_name(F.col("h")).alias("c")).collect()] == [None, "", "Clinic"]
+
+
+def test_column_profile_matches_arrow(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    tables = f"{data_dir}/odd"
+    arrow = pq.read_table(f"{tables}/admissions.parquet")
+    got = {r.column_name: (r.data_type, r.non_null, r.total_rows)
+           for r in enrichment.column_profile_admissions(spark, tables).collect()}
+    raw = spark.read.parquet(f"{tables}/admissions.parquet")
+    assert list(got) == raw.columns
+    for name, dtype in raw.dtypes:
+        column = arrow.column(name)
+        assert got[name] == (dtype, len(column) - column.null_count, arrow.num_rows), name
