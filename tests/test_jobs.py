@@ -166,3 +166,16 @@ def test_enriched_csv_round_trip_and_scan_checks(spark, scratch):
     open(f"{scratch}/empty.csv", "w").close()
     with pytest.raises(ValueError, match="empty"):
         scan_csv(spark, f"{scratch}/empty.csv")
+
+
+def test_baseline_text_round_trip_with_quotes_and_nonfinite(spark, scratch):
+    from billwatch.sinks.text import write_baseline_text
+    rows = [('Nord, "Est"', "2024-01", 1.5, 0.25), ("Sud", "2024-02", float("nan"), float("nan")),
+            ("Ouest", "2024-03", float("inf"), float("nan")), ("Côte", "2024-04", -2.000001, 0.0)]
+    baseline = spark.createDataFrame(rows, "region string, year_month string, mean double, std_dev double")
+    write_baseline_text(baseline, f"{scratch}/text")
+    text = sorted(r.value for r in spark.read.text(f"{scratch}/text").collect())
+    assert '"Nord, ""Est""",2024-01,1.500000,0.250000' in text and "Sud,2024-02,NaN,NaN" in text
+    back = load_stored_baseline(read_text_lines(spark, f"{scratch}/text"))
+    key = lambda df: sorted((r.region, r.year_month, repr(r.mean), repr(r.std_dev)) for r in df.collect())
+    assert key(back) == key(baseline)

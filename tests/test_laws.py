@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from billwatch.plans import billing, reports
@@ -46,22 +47,26 @@ def test_iterative_trimmed_baseline_brute_force(spark, data_dir):
             assert (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
 
 
-def test_approximate_quantiles_within_rank_tolerance(spark, data_dir):
+@pytest.mark.parametrize("query,group,cols", [
+    ("approx_yearly_amount_quantiles", "year", ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95"))),
+    ("approx_region_month_median", "year_month", ((0.25, "p25"), (0.5, "median"), (0.75, "p75"))),
+])
+def test_approximate_quantiles_within_rank_tolerance(spark, data_dir, query, group, cols):
     tables = f"{data_dir}/sf0.01"
     valid = _valid_pandas(spark, tables)
     valid = valid[np.isfinite(valid["amount"])]
     valid["year"] = valid["year_month"].str[:4]
-    got = reports.approx_yearly_amount_quantiles(spark, tables).toPandas()
+    got = getattr(reports, query)(spark, tables).toPandas()
     for _, row in got.iterrows():
-        values = np.sort(valid[(valid.region == row.region) & (valid.year == row.year)]["amount"].to_numpy())
+        values = np.sort(valid[(valid.region == row.region) & (valid[group] == row[group])]["amount"].to_numpy())
         n = len(values)
         assert row.n == n
         tol = max(1, math.ceil(0.01 * n))
-        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")):
+        for q, col in cols:
             target = math.ceil(q * n)
             ranks = np.nonzero(values == row[col])[0] + 1
             assert ranks.size and np.min(np.abs(ranks - target)) <= tol
-        assert row.p25 <= row.p50 <= row.p75 <= row.p95
+        assert list(row[[c for _, c in cols]]) == sorted(row[[c for _, c in cols]])
 
 
 def test_approximate_distinct_hospitals(spark, data_dir):
