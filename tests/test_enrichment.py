@@ -61,8 +61,9 @@ def test_cleaning_matches_python_on_every_spelling(spark, data_dir, folder):
         assert r.hospital_cleaned == _python_clean(r.hospital), repr(r.hospital)
 
 
-def test_enrichment_laws(spark, data_dir):
-    tables = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_enrichment_laws(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
     enriched = enrichment.enrich_admission_regions(spark, tables)
     raw = spark.read.parquet(f"{tables}/admissions.parquet")
     assert enriched.count() == raw.count()
