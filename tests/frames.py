@@ -63,14 +63,9 @@ def mismatches(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5)
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
-    """Mismatches between a Spark DataFrame and a DuckDB statement (columns by name)."""
-    duck = con.execute(sql).fetchdf()
-    cols = spark_df.columns
-    if list(duck.columns) != cols:
-        return [f"columns {cols} != {list(duck.columns)}"]
-    spark_rows = [tuple(r) for r in spark_df.collect()]
-    duck_rows = [tuple(_norm(v) if not isinstance(v, float) else v for v in r)
-                 for r in duck.astype(object).where(duck.notna(), None).itertuples(index=False)]
-    # pandas turns NaN into None above; restore NaN for float columns that held NaN.
-    raw = con.execute(sql).fetchall()
-    return mismatches(spark_rows, [tuple(r) for r in raw]) if raw is not None else mismatches(spark_rows, duck_rows)
+    """Mismatches between a Spark DataFrame and a DuckDB statement (columns by name and order)."""
+    result = con.execute(sql)
+    columns = [d[0] for d in result.description]
+    if columns != spark_df.columns:
+        return [f"columns {spark_df.columns} != {columns}"]
+    return mismatches([tuple(r) for r in spark_df.collect()], [tuple(r) for r in result.fetchall()])
