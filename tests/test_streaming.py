@@ -110,3 +110,39 @@ def test_windowed_counts_drop_too_late_records_and_copies(spark, scratch):
     assert got[("Clinic A", "2024-01-01")] == 2
     assert got[("Clinic A", "2024-01-02")] == 1
     assert ("Clinic A", "2024-01-03") not in got
+
+
+def test_hospital_counts_with_one_hospital_holding_a_third(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from billwatch.operators.baseline import fit_baseline
+    from billwatch.sources.lines import valid_billing
+
+    # Made-up lines: hospital Big holds a third of them, in one month; odd rows included
+    # (an empty hospital, a text amount, a carriage return at the end of a line).
+    rows = []
+    for i in range(300):
+        hospital = "Big" if i % 3 == 0 else f"H{i % 7}"
+        month = "2024-01" if hospital == "Big" else f"2024-0{1 + i % 3}"
+        amount = "oops" if i == 7 else str(100 + (i * 37) % 23 + (400 if i in (3, 150) else 0))
+        hospital = "" if i == 11 else hospital
+        end = "\r" if i == 13 else ""
+        line = f",,,,,{month}-15,,,,{amount},,,,,,{hospital},North{end}"
+        rows.append((i + 1, f"file{i // 75}", i % 75 + 1, line, dt.datetime(2024, 2, 1 + i // 75)))
+    lines = spark.createDataFrame(rows, SCHEMA)
+    _land(lines, f"{scratch}/landing", range(4))
+    baseline = fit_baseline(valid_billing(lines, with_hospital=True), keys=("hospital", "year_month"))
+    streamed = sb.hospital_month_count_stream(spark, f"{scratch}/landing/*", baseline, f"{scratch}/hosp",
+                                              files_per_trigger=1)
+    got = {(r.hospital, r.year_month): (r.lines, r.anomaly_count) for r in streamed.collect()}
+    assert got[("Big", "2024-01")] == (100, 2)
+    assert sum(n for n, _ in got.values()) == 299
+    expected = {}
+    stats = {(r.hospital, r.year_month): (r.mean, r.std_dev) for r in baseline.collect()}
+    for r in valid_billing(lines, with_hospital=True).collect():
+        mean, sd = stats[(r.hospital, r.year_month)]
+        flag = sd == 0 or abs((r.amount - mean) / sd) >= 2.0
+        n, a = expected.get((r.hospital, r.year_month), (0, 0))
+        expected[(r.hospital, r.year_month)] = (n + 1, a + int(flag))
+    assert got == expected
+    assert streamed.where(F.col("hospital") == "").count() == 1
