@@ -151,7 +151,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, max_documents: int | None = No
         sequence, offset = best_fit(group["length"].to_numpy(), limits, weights, rule)
         return group[names].assign(sequence_id=sequence + (int(group["_group"].iloc[0]) << 32), offset=offset)
 
-    schema = stored.schema.add("sequence_id", "long").add("offset", "long")
+    schema = stored.select("*").schema.add("sequence_id", "long").add("offset", "long")
     return stored.withColumn("_group", F.monotonically_increasing_id() % groups).groupBy("_group").applyInPandas(run, schema)
 
 
