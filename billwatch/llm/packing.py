@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,12 @@ class WordEncoder(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
+@cache
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder for each Python worker, so that later tasks find its words."""
+    return WordEncoder(path)
+
+
 def cut_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity: int = 2048, end_id: int = 0,
                   with_ids: bool = True) -> DataFrame:
     """Tokenize texts (null: empty), end each with ``end_id`` and cut those longer than ``capacity``.
@@ -73,7 +80,7 @@ def cut_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity: i
     rest = [c for c in df.columns if c != text and c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_of(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, pieces, starts, ids = [], [], [], []
             for row, value in enumerate(batch.column(len(rest)).to_pylist()):
