@@ -23,7 +23,7 @@ from billwatch.sources.tables import read_table
 
 WORD_BITS = 20
 #: Labelled documents used for training at most, those with the smallest id hashes.
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 FEATURES = 64
 FOLDS = 3
 
