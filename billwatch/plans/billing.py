@@ -9,6 +9,8 @@ folder (see :mod:`billwatch.session`).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from billwatch.operators.baseline import (
 )
 from billwatch.operators.counting import count_if, label_counters, reject_counters
 from billwatch.operators.scoring import DEFAULT_THRESHOLD, is_flagged, score_rows, z_score
-from billwatch.plans.jobs import LABELED_COLUMNS, anomaly_pipeline, count_job, fit_job, label_job
+from billwatch.plans.jobs import LABELED_COLUMNS, anomaly_pipeline, classify_slim, count_job, fit_job, label_job
 from billwatch.plans.staging import materialize
 from billwatch.session import run_folder
-from billwatch.sinks.text import write_baseline_text
+from billwatch.sinks.text import read_quarantine, write_baseline_text, write_quarantine
 from billwatch.sources.lines import (
     classify_billing_lines,
     load_stored_baseline as load_baseline_lines,
@@ -61,7 +63,7 @@ def parse_billing_lines(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_billing_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected billing lines verbatim with their first failing rule, from the fit job's side output."""
     fit = fit_job(spark, billing_lines(spark, tables), run_folder(spark, "fit"))
-    return spark.read.parquet(fit.paths["quarantine"]).select("line_id", "line", "reason")
+    return read_quarantine(spark, fit.paths["quarantine"])
 
 
 def fit_job_counters(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,28 +171,66 @@ def compare_fitted_vs_stored_baseline(spark: SparkSession, tables: str) -> DataF
     return compare_baselines(fitted_baseline(spark, tables), stored_baseline(spark, tables))
 
 
+LABELED_SCHEMA = ("line_id BIGINT, region STRING, year_month STRING, amount DOUBLE, z_score DOUBLE, is_anomaly BOOLEAN, "
+                  "ingested_at TIMESTAMP_NTZ, run BIGINT")
+
+
 def label_new_files_since(spark: SparkSession, tables: str, since: str = "2024-01-01 00:00:00",
                           until: str | None = None, out: str | None = None) -> DataFrame:
     """Label only files uploaded in ``[since, until)`` and add them to the labeled output.
 
-    The labeled output is partitioned by ``period`` (named after the bounds).
-    It is written with dynamic partition overwrite, so earlier periods stay as
-    they are and rerunning a period replaces only that period's rows.
-    Labeling consecutive periods and taking the union equals labeling their
-    whole span at once.
+    Each run appends its lines and, once they are written, a record of its period.
+    In the output (see :func:`labeled_so_far`) the latest run that covers an upload
+    time counts, so periods may overlap, and a rerun replaces its period even
+    when it finds no lines.  Earlier runs' files are never rewritten.
     """
     target = out or run_folder(spark, "labeled-by-period")
-    arrived = F.col("ingested_at") >= F.to_timestamp_ntz(F.lit(since))
-    if until is not None:
-        arrived = arrived & (F.col("ingested_at") < F.to_timestamp_ntz(F.lit(until)))
-    lines = billing_lines(spark, tables).where(arrived)
-    scored = score_rows(valid_billing(lines), stored_baseline(spark, tables))
-    name = since if until is None else f"{since}--{until}"
-    period = F.lit(name.replace(":", "").replace(" ", "T"))
-    (scored.select(*LABELED_COLUMNS, period.alias("period")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(target))
-    written = spark.read.parquet(target).where(F.col("period") == period)
-    return written.select(*LABELED_COLUMNS)
+    period = [F.to_timestamp_ntz(F.lit(since)), F.to_timestamp_ntz(F.lit(until or "9999-12-31 00:00:00"))]
+    arrived = (F.col("ingested_at") >= period[0]) & (F.col("ingested_at") < period[1])
+    lines = classify_billing_lines(billing_lines(spark, tables).where(arrived), keep_line=False).where("reason is null")
+    scored = score_rows(lines, stored_baseline(spark, tables))
+    run = time.time_ns()
+    scored.select(*LABELED_COLUMNS, "ingested_at").write.parquet(f"{target}/lines/run={run}")
+    spark.range(1).select(period[0].alias("since"), period[1].alias("until")).write.parquet(f"{target}/runs/run={run}")
+    return labeled_so_far(spark, target).where(arrived).select(*LABELED_COLUMNS)
+
+
+def labeled_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """All lines labeled by finished runs of :func:`label_new_files_since`, each upload by its latest run."""
+    runs = spark.read.schema("since TIMESTAMP_NTZ, until TIMESTAMP_NTZ, run BIGINT").parquet(f"{out}/runs")
+    lines = spark.read.schema(LABELED_SCHEMA).parquet(f"{out}/lines")
+    later = runs.withColumnRenamed("run", "later")
+    replaced = (F.col("later") > F.col("run")) & (F.col("ingested_at") >= F.col("since")) & (F.col("ingested_at") < F.col("until"))
+    return lines.join(runs.select("run"), "run", "left_semi").join(later, replaced, "left_anti")
+
+
+def fit_history_label_new_run(spark: SparkSession, tables: str, cutoff: str = "2023-01-01 00:00:00",
+                              baseline: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Fit on lines uploaded before ``cutoff``, label the others and count their anomalies per region.
+
+    A supplied ``baseline`` takes the place of the fitted one.
+    """
+    lines, before = billing_lines(spark, tables), F.col("ingested_at") < F.to_timestamp_ntz(F.lit(cutoff))
+    return fit_and_label(spark, lines.where(before), lines.where(~before), out or run_folder(spark, "history-run"), baseline)
+
+
+def fit_and_label(spark: SparkSession, history: DataFrame, new: DataFrame, out: str,
+                  baseline: DataFrame | None = None) -> DataFrame:
+    """Fit a baseline on ``history``, label ``new`` lines against it, and count both inputs' rejects.
+
+    Writes the jobs' usual outputs below ``out`` and returns, for each region with
+    valid new lines, how many there are, how many have no baseline, and how many are flagged.
+    """
+    if baseline is None:
+        baseline = fit_job(spark, history, out).table
+    classified = materialize(spark, classify_slim(new), "new-lines", path=f"{out}/new_lines")
+    write_quarantine(classified.where("reason is not null"), f"{out}/new_quarantine")
+    label_job(spark, new, baseline, out, classified=classified)
+    scored = score_rows(classified.where("reason is null"), baseline, how="left")
+    counts = scored.groupBy("region").agg(
+        F.count("*").alias("valid_lines"), F.count_if(~F.col("has_baseline")).alias("no_baseline"),
+        F.count_if(F.col("has_baseline") & F.col("is_anomaly")).alias("anomaly_count"))
+    return materialize(spark, counts, "counts", path=f"{out}/counts_table")
 
 
 def label_against_previous_month_baseline(spark: SparkSession, tables: str) -> DataFrame:

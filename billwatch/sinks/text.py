@@ -74,6 +74,11 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
     write_table(rejects.select("line_id", "line", "reason"), path, partition_by=("reason",))
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines written by :func:`write_quarantine`; no rows if nothing was rejected."""
+    return spark.read.schema("line_id BIGINT, line STRING, reason STRING").parquet(path)
+
+
 def write_enriched_csv(df: DataFrame, path: str) -> None:
     """All columns as CSV with a header; values are neither trimmed nor re-escaped."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')

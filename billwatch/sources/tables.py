@@ -6,35 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-# Tables whose rows carry the per-row work (parsing, cleaning, scoring).
-FACT_TABLES = frozenset({"billing_lines", "labeled_lines", "admissions", "orders", "events"})
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: int = 0) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
 
-    A fact table that yields fewer input splits than the session has cores is
-    spread over the cores (see :func:`spread_splits`); small dimension tables
-    are read as they are and broadcast by size.  ``spread`` overrides this.
+    Its splits follow the files.  A caller whose few files hold much work can
+    ``spread`` the rows over that many partitions, at the cost of a shuffle.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread is None:
-        spread = name in FACT_TABLES
-    return spread_splits(spark, df) if spread else df
-
-
-def spread_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when its file splits are too few.
-
-    A small file with one row group is one split, so all per-line parsing
-    would run in a single task.  Large inputs have many more splits than
-    cores and are returned unchanged, without any shuffle.  Projections and
-    filters are still pushed below the repartition into the scan.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(spread) if spread else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -63,9 +42,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.sum("_n").over(per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_n")).alias("_offset"),
         F.dense_rank().over(Window.orderBy("source_file")).alias("_file_no"))
-    # One row per input split, the same bound as the scan's task list, so the
-    # offsets are broadcast and the lines are never shuffled for numbering.
-    numbered = raw.join(F.broadcast(splits), ["source_file", "_block"])
+    # One row per input split: broadcast where that is small, else joined by shuffle.
+    numbered = raw.join(splits, ["source_file", "_block"])
     line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     return numbered.select(
         ((F.col("_file_no").cast("long") * F.lit(1 << 32)) + line_no).alias("line_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,78 +26,84 @@ def admission_day(date_text):
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def dedup_stream(spark: SparkSession, landing: str, out: str, delay: str = "1 hour",
-                 files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """Pass each record id on once; re-sent copies are dropped.
+FIRST_COPIES_SCHEMA = ("record_id BIGINT, hospital STRING, admission_date STRING, billing_amount DOUBLE, "
+                       "ingested_at TIMESTAMP_NTZ, batch INT")
+
+
+def _first_copies(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FIRST_COPIES_SCHEMA).parquet(path)
+
 
-    Copies carry the same ``ingested_at`` (the event time, read in the
-    session time zone), so ids are remembered only until
-    the arrival-time watermark passes them by ``delay``; the state stays
-    bounded however long the stream runs.  The sink is Spark's exactly-once
-    file sink.
+def _run_first_copies(spark: SparkSession, landing: str, outputs: StreamOutputs, files_per_trigger: int | None,
+                      available_now: bool, summary: Callable[[DataFrame], DataFrame] | None = None,
+                      schema: str = "") -> str:
+    """Write each batch's first copies, and a ``summary`` of them, to folders named after the batch.
+
+    Copies share ``ingested_at``, so a batch is compared only with earlier output
+    from its own span of arrival times.  However late a file is, its new records
+    pass.  A repeated batch replaces its own folders and nothing else.
     """
-    outputs = StreamOutputs(out)
-    rows = file_stream(spark, landing, ADMISSIONS_SCHEMA, files_per_trigger).select(
-        *DEDUP_COLUMNS, F.col("ingested_at").cast("timestamp").alias("_arrived"))
-    first = (rows.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["record_id"])
-             .select(*DEDUP_COLUMNS))
-    path = outputs.path("dedup")
-    run(first.writeStream.format("parquet").option("path", path).outputMode("append"),
-        outputs.checkpoint, available_now)
-    return spark.read.parquet(path)
-
-
-def daily_count_stream(spark: SparkSession, landing: str, out: str, delay: str = "1 hour",
-                       files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    path, sums = outputs.path("dedup"), outputs.path("summary")
+    spark.createDataFrame([], FIRST_COPIES_SCHEMA).drop("batch").write.mode("overwrite").parquet(f"{path}/batch=-1")
+    if summary:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{sums}/batch=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        seen = _first_copies(session, path).where(
+            (F.col("batch") != batch_id) & F.col("ingested_at").between(F.lit(first), F.lit(last)))
+        new = batch.select(*DEDUP_COLUMNS).dropDuplicates(["record_id"]).join(seen.select("record_id"), "record_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if summary:
+            written = _first_copies(session, path).where(F.col("batch") == batch_id)
+            summary(written).write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
+
+    rows = file_stream(spark, landing, ADMISSIONS_SCHEMA, files_per_trigger)
+    run(rows.writeStream.foreachBatch(write), outputs.checkpoint, available_now)
+    return sums if summary else path
+
+
+def dedup_stream(spark: SparkSession, landing: str, out: str, files_per_trigger: int | None = None,
+                 available_now: bool = True) -> DataFrame:
+    """Pass each record id on once; re-sent copies are dropped, late new records are not."""
+    path = _run_first_copies(spark, landing, StreamOutputs(out), files_per_trigger, available_now)
+    return _first_copies(spark, path).select(*DEDUP_COLUMNS)
+
+
+def daily_count_stream(spark: SparkSession, landing: str, out: str, files_per_trigger: int | None = None,
+                       available_now: bool = True) -> DataFrame:
     """Distinct admissions per admission day, late records counted in their own day.
 
-    Two chained streams: the deduplicating stream writes first copies to a
-    table, and a second stream reads that table's new files and keeps one
-    count per day in its state (one row per calendar day).
+    Each batch adds its own counts, so a batch costs what it brings.
     """
-    outputs = StreamOutputs(out)
-    dedup_stream(spark, landing, outputs.path("first_copies"), delay, files_per_trigger, available_now)
-    deduped_path = f"{outputs.path('first_copies')}/dedup"
-    firsts = spark.readStream.schema(
-        "record_id BIGINT, hospital STRING, admission_date STRING, billing_amount DOUBLE, ingested_at TIMESTAMP_NTZ"
-    ).parquet(deduped_path)
-    days = firsts.select(admission_day(F.col("admission_date")).alias("admission_day")) \
-        .where(F.col("admission_day").isNotNull())
-    counts = days.groupBy("admission_day").agg(F.count(F.lit(1)).alias("admissions"))
-    path = outputs.path("daily_counts")
-    run(counts.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _id: batch.write.mode("overwrite").parquet(path)), outputs.checkpoint, available_now)
-    return spark.read.parquet(path)
+    def by_day(first: DataFrame) -> DataFrame:
+        days = first.select(admission_day(F.col("admission_date")).alias("admission_day"))
+        return days.where("admission_day is not null").groupBy("admission_day").agg(F.count("*").alias("n"))
+
+    schema = "admission_day DATE, n BIGINT"
+    path = _run_first_copies(spark, landing, StreamOutputs(out), files_per_trigger, available_now, by_day, schema)
+    return spark.read.schema(schema).parquet(path).groupBy("admission_day").agg(F.sum("n").alias("admissions"))
 
 
 def windowed_hospital_stream(spark: SparkSession, landing: str, out: str, lateness: str = "30 days",
                              files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """Admissions per hospital and admission day in event-time windows, with a lateness limit.
-
-    The event time is the admission day.  A record that reaches the landing
-    zone more than ``lateness`` after its admission day is dropped, whatever
-    batch it arrives in; re-sent copies of a record are counted once.  The
-    watermark trails the latest admission day by ``lateness``; a day's window
-    is written once the watermark passes it (append mode), so all state is
-    bounded.
+    """Admissions per hospital and admission day, with a lateness limit.
+
+    A record that reaches the landing zone more than ``lateness`` after its
+    admission day is dropped, whatever batch it arrives in.  The limit is a rule on
+    the record's own two dates.  A watermark would follow the latest admission day,
+    so one mistyped future date would close all windows, and the last days would
+    never be written.  Each batch adds its own counts, and every window can be read at once.
     """
-    outputs = StreamOutputs(out)
-    rows = file_stream(spark, landing, ADMISSIONS_SCHEMA, files_per_trigger)
-    events = rows.select("record_id", standardize_name(F.col("hospital")).alias("hospital"),
-                         admission_day(F.col("admission_date")).cast("timestamp").alias("admitted_at"),
-                         F.col("ingested_at").cast("timestamp").alias("_arrived")) \
-        .where(F.col("admitted_at").isNotNull() & F.col("hospital").isNotNull())
-    # A record arriving more than `lateness` after its admission day is too late.  The rule is
-    # explicit because a watermark only bounds state: rows behind it may still be aggregated.
-    on_time = events.where(F.col("_arrived") <= F.col("admitted_at") + F.expr(f"INTERVAL {lateness}"))
-    # Re-sent copies share the admission day, so they are dropped within the same watermark.
-    events = on_time.withWatermark("admitted_at", lateness).dropDuplicatesWithinWatermark(["record_id"])
-    windowed = (events
-                .groupBy(F.window("admitted_at", "1 day"), "hospital")
-                .agg(F.count(F.lit(1)).alias("admissions")))
-    flat = windowed.select("hospital", F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"), "admissions")
-    path = outputs.path("windowed")
-    run(flat.writeStream.format("parquet").option("path", path).outputMode("append"),
-        outputs.checkpoint, available_now)
-    return spark.read.parquet(path)
+    def by_window(first: DataFrame) -> DataFrame:
+        events = first.select(standardize_name(F.col("hospital")).alias("hospital"), "ingested_at",
+                              admission_day(F.col("admission_date")).cast("timestamp").alias("window_start"))
+        on_time = F.col("ingested_at").cast("timestamp") <= F.col("window_start") + F.expr(f"INTERVAL {lateness}")
+        return events.where(F.col("hospital").isNotNull() & on_time).groupBy("hospital", "window_start").agg(
+            F.count("*").alias("n"))
+
+    schema = "hospital STRING, window_start TIMESTAMP, n BIGINT"
+    path = _run_first_copies(spark, landing, StreamOutputs(out), files_per_trigger, available_now, by_window, schema)
+    return spark.read.schema(schema).parquet(path).groupBy("hospital", "window_start").agg(F.sum("n").alias("admissions")).select(
+        "hospital", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 day")).alias("window_end"), "admissions")

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from billwatch.operators.enrich import (
-    DEFAULT_REGION_POPULATIONS,
     apportion,
     assign_by_rank,
     quota_ranges,
@@ -13,10 +12,13 @@ from billwatch.operators.enrich import (
 )
 from billwatch.plans import enrichment
 
+# Region weights made up for the test, in hundred thousands; two are equal.
+WEIGHTS = [(f"Region {i}", w) for i, w in enumerate([40, 43, 45, 43, 37, 70, 53, 25, 36, 10, 6, 3])]
+
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    rows = [(i + 1, r, p) for i, (r, p) in enumerate(DEFAULT_REGION_POPULATIONS)]
+    rows = [(i + 1, r, p) for i, (r, p) in enumerate(WEIGHTS)]
     return spark.createDataFrame(rows, "position int, region string, population long")
 
 
@@ -50,7 +52,7 @@ def _python_clean(raw):
     s = raw.strip().title()
     for old, new in (("Hôpital", "Hospital"), ("Clinique", "Clinic"), ("Health Center", "Health Centre")):
         s = s.replace(old, new)
-    return {"St Pierre Hospital": "St. Pierre Hospital", "Central Health Center": "Central Health Centre"}.get(s, s)
+    return {"St Pierre Hospital": "St. Pierre Hospital"}.get(s, s)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -10,8 +10,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from billwatch.plans.jobs import anomaly_pipeline, count_job, fit_job, label_job
-from billwatch.sinks.text import is_complete
+from billwatch.plans.jobs import anomaly_pipeline, begin_run, count_job, finish_stage, fit_job, label_job
+from billwatch.sinks.text import is_complete, read_quarantine
 from billwatch.sources.lines import classify_billing_lines, load_stored_baseline
 from billwatch.sources.tables import read_text_lines
 
@@ -94,6 +94,24 @@ def test_pipeline_and_resume(spark, billing, scratch):
     assert {r.region: r.anomaly_count for r in again.counts.collect()} == counts
 
 
+@pytest.mark.parametrize("finished", [[], ["fit"]])
+def test_resume_does_not_reuse_an_earlier_run(spark, billing, scratch, finished):
+    anomaly_pipeline(spark, billing, scratch)
+    other = billing.where("line_id % 2 = 0")
+    run = begin_run(spark, scratch)  # a second run over other lines, stopped after these stages
+    for stage in finished:
+        fit_job(spark, other, scratch)
+        finish_stage(spark, scratch, stage, run)
+    resumed = anomaly_pipeline(spark, other, scratch, resume=True).counts.collect()
+    clean = anomaly_pipeline(spark, other, scratch + "/clean").counts.collect()
+    assert sorted(resumed) == sorted(clean)
+
+
+def test_quarantine_without_rejects_is_empty(spark, billing, scratch):
+    valid = billing.join(fit_job(spark, billing, scratch).table.limit(0), how="cross").select(billing.columns)
+    assert read_quarantine(spark, fit_job(spark, valid, scratch + "/empty").paths["quarantine"]).count() == 0
+
+
 def test_stored_baseline_last_wins_and_nan(spark):
     lines = ["North,2024-01,0.000000,1.000000", "North,2024-02,7.0", "North,2024-01,5.000000,2.000000",
              "South,2024-01,50.000000,0.000000", "West,2024-01,NaN,NaN", "", "East,2024-01, 1.5 ,nan,extra"]

@@ -102,10 +102,21 @@ def test_labeling_by_period_appends_and_reruns(spark, data_dir, scratch):
                                           out=scratch).count()
     second = billing.label_new_files_since(spark, tables, since="2023-01-01 00:00:00", out=scratch).count()
     again = billing.label_new_files_since(spark, tables, since="2023-01-01 00:00:00", out=scratch).count()
-    everything = spark.read.parquet(scratch)
+    overlap = billing.label_new_files_since(spark, tables, since="2022-01-01 00:00:00", out=scratch).count()
+    everything = billing.labeled_so_far(spark, scratch)
     whole = billing.label_billing_stored_baseline(spark, tables).count()
     assert everything.count() == everything.select("line_id").distinct().count() == whole
-    assert first + second == whole and again == second
+    assert first + second == whole and again == second < overlap < whole
+    assert billing.label_new_files_since(spark, tables, since="2099-01-01 00:00:00", out=scratch).count() == 0
+
+
+def test_fit_on_history_equals_the_full_run_when_both_inputs_are_the_same(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    lines = billing.billing_lines(spark, tables)
+    counts = billing.fit_and_label(spark, lines, lines, scratch).collect()
+    full = {r.region: r.anomaly_count for r in billing.full_anomaly_run(spark, tables).collect()}
+    assert {r.region: r.anomaly_count for r in counts if r.anomaly_count} == full
+    assert all(r.no_baseline == 0 for r in counts)
 
 
 def test_merge_is_idempotent(spark, data_dir):

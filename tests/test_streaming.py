@@ -69,21 +69,23 @@ def test_dedup_stream_passes_each_record_once(spark, scratch):
     t = dt.datetime(2024, 3, 1)
     # Made-up admissions: record 2 is sent twice in the first file and again, unchanged, in the second.
     first = [(1, "A", "2024-02-01", 1.0, t), (2, "B", "2024-02-02", 2.0, t), (2, "B", "2024-02-02", 2.0, t)]
+    # The third file is late: its new record is older than everything before it.
     second = [(2, "B", "2024-02-02", 2.0, t), (3, "C", "2024-02-03", 3.0, t + dt.timedelta(minutes=5))]
+    late = [(4, "D", "2023-12-01", 4.0, t - dt.timedelta(days=80)), (1, "A", "2024-02-01", 1.0, t)]
     cols = "record_id long, hospital string, admission_date string, billing_amount double, ingested_at timestamp_ntz"
     full = ("record_id BIGINT, patient_name STRING, age INT, gender STRING, blood_type STRING, medical_condition STRING, "
             "admission_date STRING, doctor STRING, hospital STRING, insurance_provider STRING, billing_amount DOUBLE, "
             "room_number INT, admission_type STRING, discharge_date STRING, medication STRING, test_results STRING, "
             "ingested_at TIMESTAMP_NTZ")
     landing = f"{scratch}/adm"
-    for n, rows in enumerate([first, second]):
+    for n, rows in enumerate([first, second, late]):
         df = spark.createDataFrame(rows, cols)
         df.selectExpr(*[f"CAST(NULL AS {t.split()[1]}) AS {t.split()[0]}" if t.split()[0] not in df.columns
                         else t.split()[0] for t in full.split(", ")]).coalesce(1) \
             .write.mode("overwrite").parquet(f"{landing}/{n:03d}")
         out = sa.dedup_stream(spark, f"{landing}/*", f"{scratch}/dedup", files_per_trigger=1)
     ids = sorted(r.record_id for r in out.collect())
-    assert ids == [1, 2, 3]
+    assert ids == [1, 2, 3, 4]
 
 
 def test_windowed_counts_drop_too_late_records_and_copies(spark, scratch):
@@ -92,11 +94,12 @@ def test_windowed_counts_drop_too_late_records_and_copies(spark, scratch):
             "room_number INT, admission_type STRING, discharge_date STRING, medication STRING, test_results STRING, "
             "ingested_at TIMESTAMP_NTZ")
     names = [c.split()[0] for c in full.split(", ")]
-    # Made-up admissions in three arriving files: the second file holds a copy of record 1 and the
+    # Made-up admissions in four arriving files: the second file holds a copy of record 1 and the
     # third a record that arrives five months after its admission day, which is too late.
     waves = [[(1, "2024-01-01", "clinique a"), (2, "2024-01-01", "Clinic A"), (3, "2024-01-02", "Clinic A")],
              [(1, "2024-01-01", "clinique a"), (4, "2024-03-10", "Clinic A")],
-             [(5, "2024-01-03", "Clinic A"), (6, "2024-03-20", "Clinic A")]]
+             [(5, "2024-01-03", "Clinic A"), (6, "2024-03-20", "Clinic A")],
+             [(7, "2204-01-01", "Clinic A"), (8, "2024-03-21", "Clinic A")]]
     landing = f"{scratch}/adm"
     for n, wave in enumerate(waves):
         rows = [tuple({"record_id": r, "admission_date": d, "hospital": h,
@@ -110,6 +113,8 @@ def test_windowed_counts_drop_too_late_records_and_copies(spark, scratch):
     assert got[("Clinic A", "2024-01-01")] == 2
     assert got[("Clinic A", "2024-01-02")] == 1
     assert ("Clinic A", "2024-01-03") not in got
+    # One mistyped future date closes nothing, and the last days are written.
+    assert got[("Clinic A", "2024-03-20")] == got[("Clinic A", "2024-03-21")] == 1
 
 
 def test_hospital_counts_with_one_hospital_holding_a_third(spark, scratch):
