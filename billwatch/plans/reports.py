@@ -109,7 +109,7 @@ def approx_region_month_median(spark: SparkSession, tables: str) -> DataFrame:
     return q.withColumn("iqr", F.col("p75") - F.col("p25"))
 
 
-def approx_distinct_hospitals_per_region(spark: SparkSession, tables: str, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_hospitals_per_region(spark: SparkSession, tables: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct hospitals per region from mergeable HLL sketches.
 
     Sketches are built per partition and merged, so the estimate costs one
