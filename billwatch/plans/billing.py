@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwatch.functions.dates import previous_month, valid_year_month
@@ -23,7 +23,15 @@ from billwatch.operators.baseline import (
 )
 from billwatch.operators.counting import count_if, label_counters, reject_counters
 from billwatch.operators.scoring import DEFAULT_THRESHOLD, is_flagged, score_rows, z_score
-from billwatch.plans.jobs import LABELED_COLUMNS, anomaly_pipeline, classify_slim, count_job, fit_job, label_job
+from billwatch.plans.jobs import (
+    LABELED_COLUMNS,
+    anomaly_pipeline,
+    classify_slim,
+    count_job,
+    fit_job,
+    label_job,
+    write_counters,
+)
 from billwatch.plans.staging import materialize
 from billwatch.session import run_folder
 from billwatch.sinks.text import read_quarantine, write_baseline_text, write_quarantine
@@ -31,6 +39,7 @@ from billwatch.sources.lines import (
     classify_billing_lines,
     load_stored_baseline as load_baseline_lines,
     parse_labeled_lines,
+    parse_stored_baseline,
     valid_billing,
 )
 from billwatch.sources.tables import read_table, read_text_lines
@@ -156,6 +165,18 @@ def baseline_text_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return load_baseline_lines(read_text_lines(spark, folder))
 
 
+def sorted_baseline_export(spark: SparkSession, tables: str, files: int | None = None) -> DataFrame:
+    """Write the fitted baseline as text in key order across its files; each line read back with its position."""
+    folder = run_folder(spark, "baseline-export")
+    write_baseline_text(fitted_baseline(spark, tables), folder, files)
+    lines = read_text_lines(spark, folder)
+    sizes = lines.groupBy("source_file").agg(F.count("*").alias("n"))
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    offsets = sizes.select("source_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    placed = lines.join(offsets, "source_file").select((F.col("offset") + F.col("line_no")).alias("position"), "line")
+    return parse_stored_baseline(placed, order_col="position")
+
+
 def merge_fitted_into_stored_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the fitted baseline into the stored one and write it as the new stored baseline."""
     folder = run_folder(spark, "merged-baseline")
@@ -345,3 +366,30 @@ def label_hospital_month_baseline(spark: SparkSession, tables: str) -> DataFrame
     baseline = materialize(spark, fit_baseline(valid, keys=("hospital", "year_month")), "hospital-baseline")
     scored = score_rows(valid, baseline, keys=("hospital", "year_month"))
     return scored.select("line_id", "hospital", "year_month", "amount", "z_score", "is_anomaly")
+
+
+def label_stored_hospital_baseline(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Score every valid line against its hospital's stored baseline, or its region's where the hospital has none.
+
+    Writes the labeled lines and, as a counter, how many lines have neither.
+    The hospital baseline grows with the hospitals, so Spark picks the join by
+    its measured size.
+    """
+    target = out or run_folder(spark, "label-stored-hospital")
+    hospitals = materialize(spark, load_baseline_lines(
+        read_table(spark, tables, "hospital_baseline_lines"), order_col="line_id", group="hospital"), "hospital-baseline")
+    regions = materialize(spark, stored_baseline(spark, tables), "region-baseline")
+    stats = F.struct("mean", "std_dev")
+    rows = valid_billing(billing_lines(spark, tables), with_hospital=True).join(
+        hospitals.select("hospital", "year_month", stats.alias("_own")), ["hospital", "year_month"], "left").join(
+        regions.select("region", "year_month", stats.alias("_region")), ["region", "year_month"], "left")
+    level = F.when(F.col("_own").isNotNull(), "hospital").when(F.col("_region").isNotNull(), "region")
+    rows = rows.withColumns({"level": level, "_used": F.coalesce("_own", "_region")})
+    z = z_score(F.col("amount"), F.col("_used.mean"), F.col("_used.std_dev"))
+    missing = Observation("stored-hospital")
+    labeled = rows.observe(missing, count_if(F.col("level").isNull()).alias("no_baseline_found")).where("level is not null").select(
+        "line_id", "hospital", "region", "year_month", "level", "amount", z.alias("z_score"),
+        is_flagged(z, F.col("_used.std_dev")).alias("is_anomaly"))
+    labeled = materialize(spark, labeled, "labeled", path=f"{target}/labeled_table")
+    write_counters(spark, missing.get, f"{target}/label_counters")
+    return labeled

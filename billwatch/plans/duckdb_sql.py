@@ -382,3 +382,46 @@ BY_QUERY.update({
     "anomaly_persistence_per_region": ANOMALY_PERSISTENCE_PER_REGION,
     "baseline_coverage_gaps": BASELINE_COVERAGE_GAPS,
 })
+
+SORTED_BASELINE_EXPORT = f"""WITH {_PARSED}, {_FITTED}
+SELECT row_number() OVER (ORDER BY encode(region), encode(year_month)) AS position, region, year_month, mean, std_dev FROM fitted"""
+
+LABEL_STORED_HOSPITAL_BASELINE = f"""WITH {_PARSED}, {_STORED},
+htok AS (SELECT line_id, regexp_extract_all(',' || line, {_FIELD}, 1) AS _f FROM hospital_baseline_lines),
+hfld AS (SELECT line_id, {_clean('_f[1]')} AS hospital, {_clean('_f[2]')} AS year_month,
+                CAST({_clean('_f[3]')} AS DOUBLE) AS mean, CAST({_clean('_f[4]')} AS DOUBLE) AS std_dev
+         FROM htok WHERE len(_f) >= 4),
+own AS (SELECT hospital, year_month, arg_max(mean, line_id) AS mean, arg_max(std_dev, line_id) AS std_dev, true AS found
+        FROM hfld GROUP BY hospital, year_month),
+used AS (SELECT v.*, CASE WHEN o.found THEN 'hospital' ELSE 'region' END AS level,
+                CASE WHEN o.found THEN o.mean ELSE s.mean END AS mean, CASE WHEN o.found THEN o.std_dev ELSE s.std_dev END AS std_dev
+         FROM valid v LEFT JOIN own o USING (hospital, year_month) LEFT JOIN stored s USING (region, year_month)
+         WHERE o.found OR s.region IS NOT NULL),
+z AS (SELECT *, CASE WHEN std_dev = 0 THEN 0.0 ELSE (amount - mean) / std_dev END AS z_score FROM used)
+SELECT line_id, hospital, region, year_month, level, amount, z_score,
+       std_dev = 0 OR (NOT isnan(z_score) AND abs(z_score) >= 2.0) AS is_anomaly FROM z"""
+
+_CONDITIONS = f"""conditions AS (SELECT line_id, line, {_clean('_f[5]')} AS condition, {_clean('_f[9]')} AS insurer FROM tok)"""
+
+ANOMALY_DASHBOARD_TOTALS = f"""WITH {_LABELED_FITTED}, {_CONDITIONS},
+rows_ AS (SELECT l.region, substr(l.year_month, 1, 4) AS year, c.condition, c.insurer, l.is_anomaly,
+                 CASE WHEN isfinite(l.amount) THEN l.amount END AS amount
+          FROM labeled l JOIN conditions c USING (line_id))
+SELECT region, year, condition, insurer, CAST(count(*) AS BIGINT) AS lines, CAST(count_if(is_anomaly) AS BIGINT) AS anomaly_count,
+       coalesce(sum(amount), 0.0) AS billed_amount, coalesce(sum(amount) FILTER (is_anomaly), 0.0) AS flagged_amount
+FROM rows_ GROUP BY CUBE (region, year, condition, insurer)"""
+
+CONDITION_OUTBREAK_MONTHS = f"""WITH {_PARSED}, {_CONDITIONS},
+months AS (SELECT region, condition, year_month, count(DISTINCT line) AS admissions FROM valid JOIN conditions USING (line_id)
+           WHERE regexp_full_match(year_month, {_YM}) GROUP BY region, condition, year_month),
+stats AS (SELECT region, condition, round(avg(admissions), 6) AS mean, round(stddev_pop(admissions), 6) AS std_dev
+          FROM months GROUP BY region, condition),
+z AS (SELECT *, CASE WHEN std_dev = 0 THEN 0.0 ELSE (admissions - mean) / std_dev END AS z_score FROM months JOIN stats USING (region, condition))
+SELECT region, condition, year_month, admissions, mean, std_dev, z_score, z_score >= 2.0 AS is_outbreak FROM z"""
+
+BY_QUERY.update({
+    "sorted_baseline_export": SORTED_BASELINE_EXPORT,
+    "label_stored_hospital_baseline": LABEL_STORED_HOSPITAL_BASELINE,
+    "anomaly_dashboard_totals": ANOMALY_DASHBOARD_TOTALS,
+    "condition_outbreak_months": CONDITION_OUTBREAK_MONTHS,
+})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billwatch.functions.text import trim_control
+from billwatch.operators.aliases import close_names
 from billwatch.operators.baseline import fit_baseline
 from billwatch.operators.counting import count_flags, count_if
 from billwatch.operators.enrich import (
@@ -30,7 +31,7 @@ from billwatch.operators.scoring import score_rows
 from billwatch.plans.staging import materialize
 from billwatch.session import run_folder
 from billwatch.sinks.text import write_counts_text, write_enriched_csv, write_table
-from billwatch.sources.tables import read_table
+from billwatch.sources.tables import read_table, scan_csv
 
 
 def admissions(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,6 +153,22 @@ def enrich_admission_regions(spark: SparkSession, tables: str, seed: int = DEFAU
     return enrich_job(spark, admissions(spark, tables), health_regions(spark, tables), out, seed).table
 
 
+def enrich_csv(spark: SparkSession, source: str, weights: DataFrame, out: str, seed: int = DEFAULT_SEED) -> EnrichResult:
+    """Enrich a CSV file or a folder of them; ``out`` receives the enriched CSV and its work tables.
+
+    All values are carried as text, exactly as they were written.
+    """
+    raw = materialize(spark, scan_csv(spark, source, required=("hospital",), infer=False), "csv", path=f"{out}/work/input")
+    return enrich_job(spark, raw, weights, out, seed)
+
+
+def hospital_alias_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of cleaned hospital names that are equal but for case, accents, spacing or one edit."""
+    names = materialize(spark, name_spellings(admissions(spark, tables)).groupBy("hospital_cleaned").agg(
+        F.sum("rows").alias("rows")).withColumnRenamed("hospital_cleaned", "name"), "names")
+    return close_names(names)
+
+
 def unmapped_admissions_count(spark: SparkSession, tables: str) -> DataFrame:
     """Admission rows that enrichment filled with region Unknown (a NULL hospital)."""
     table = admissions(spark, tables)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwatch.functions.dates import month_start, valid_year_month
+from billwatch.functions.numbers import round_half_away
 from billwatch.operators.baseline import fit_baseline
 from billwatch.operators.counting import count_flags, count_if, reject_counters
 from billwatch.operators.quantiles import approx_quantiles, competition_rank, exact_median
-from billwatch.operators.scoring import DEFAULT_THRESHOLD, score_rows
+from billwatch.operators.scoring import DEFAULT_THRESHOLD, score_rows, z_score
 from billwatch.plans.staging import materialize
 from billwatch.sources.lines import classify_billing_lines, valid_billing
 from billwatch.sources.tables import read_table
@@ -236,3 +237,42 @@ def baseline_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
     keys = stored_baseline(spark, tables).select("region", "year_month")
     missing = valid.join(keys, ["region", "year_month"], "left_anti")
     return missing.groupBy("region", "year_month").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def anomaly_dashboard_totals(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Line, anomaly and amount totals for every mix of region, year, condition and insurer.
+
+    NULL in a dimension means all of it.  Lines are summed to the finest mix
+    first, so the other fifteen are built from that small table.
+    """
+    lines = valid_billing(read_table(spark, tables, "billing_lines"), fields={"condition": 4, "insurer": 8})
+    lines = materialize(spark, lines, "dashboard-lines")
+    scored = score_rows(lines, materialize(spark, fit_baseline(lines), "fitted-baseline"))
+    dimensions = ["region", "year", "condition", "insurer"]
+    finite = F.when(F.abs("amount") < float("inf"), F.col("amount"))  # NaN is above infinity
+    finest = scored.withColumn("year", F.substring("year_month", 1, 4)).groupBy(*dimensions).agg(
+        F.count("*").alias("lines"), count_if(F.col("is_anomaly")).alias("anomaly_count"),
+        F.sum(finite).alias("billed_amount"), F.sum(F.when(F.col("is_anomaly"), finite)).alias("flagged_amount"))
+    totals = materialize(spark, finest, "dashboard-finest").cube(*dimensions).agg(
+        F.sum("lines").alias("lines"), F.sum("anomaly_count").alias("anomaly_count"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("billed_amount", "flagged_amount")])
+    return materialize(spark, totals, "dashboard", path=out)
+
+
+def condition_outbreak_months(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Months in which a region admits unusually many patients with one condition.
+
+    Re-sent copies of a line count once; they are found by a 128-bit digest of
+    the text, so the shuffle does not carry the lines themselves.
+    """
+    lines = read_table(spark, tables, "billing_lines").select("line_id", F.md5("line").alias("digest"), "line")
+    valid = classify_billing_lines(lines, keep_line=False, fields={"condition": 4}).where("reason is null")
+    groups = ["region", "condition"]
+    once = valid.where(valid_year_month(F.col("year_month"))).select(*groups, "year_month", "digest").distinct()
+    months = once.groupBy(*groups, "year_month").agg(F.count("*").alias("admissions"))
+    over = Window.partitionBy(*groups)  # a row for each month at most
+    rows = months.withColumns({"mean": round_half_away(F.avg("admissions").over(over)),
+                               "std_dev": round_half_away(F.stddev_pop("admissions").over(over))})
+    rows = rows.withColumn("z_score", z_score(F.col("admissions"), F.col("mean"), F.col("std_dev")))
+    return rows.select(*groups, "year_month", "admissions", "mean", "std_dev", "z_score",
+                       (F.col("z_score") >= threshold).alias("is_outbreak"))

@@ -14,12 +14,15 @@ from billwatch.functions.numbers import format_fixed
 from billwatch.functions.text import csv_quote
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -48,9 +51,15 @@ def labeled_text(labeled: DataFrame) -> DataFrame:
                                      flag))
 
 
-def write_baseline_text(baseline: DataFrame, path: str) -> None:
-    """Headerless comma text, one line per group, sorted by key within each file."""
-    baseline_text(baseline.sortWithinPartitions("region", "year_month")).write.mode("overwrite").text(path)
+def write_baseline_text(baseline: DataFrame, path: str, files: int | None = None) -> None:
+    """Headerless comma text, one line per group, in key order across all files by name.
+
+    Keys compare by code point.  ``files`` is the number of key ranges written;
+    by default Spark chooses it.
+    """
+    keys = ["region", "year_month"]
+    ordered = baseline.repartitionByRange(files, *keys).sortWithinPartitions(*keys) if files else baseline.orderBy(*keys)
+    baseline_text(ordered).write.mode("overwrite").text(path)
 
 
 def write_labeled_text(labeled: DataFrame, path: str) -> None:
@@ -80,7 +89,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_enriched_csv(df: DataFrame, path: str) -> None:
-    """All columns as CSV with a header; values are neither trimmed nor re-escaped."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """All columns as CSV with a header; values are not trimmed, and NULL and empty text are empty fields."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -35,16 +35,18 @@ DATE_FIELD, AMOUNT_FIELD, HOSPITAL_FIELD, REGION_FIELD = 5, 9, 15, 16
 
 
 def classify_billing_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = True,
-                           with_hospital: bool = False) -> DataFrame:
+                           with_hospital: bool = False, fields: dict[str, int] | None = None) -> DataFrame:
     """Add the parsed fields and the reject reason to every billing line.
 
     Adds ``field_count``, ``reason`` (first failing rule: fewer than 17 fields,
     then an empty region or a date under 7 characters, then an amount that is
     not a number; NULL for a valid line) and, for valid lines only,
     ``region``, ``admission_date``, ``year_month`` and ``amount`` (NULL on
-    rejected lines).  ``hospital`` (field 15) is added on request.  Other
+    rejected lines).  ``hospital`` (field 15) and any other ``fields``, given by
+    name and number, are added on request.  Other
     input columns pass through; ``line`` is dropped unless ``keep_line``.
     """
+    extra = {**({"hospital": HOSPITAL_FIELD} if with_hospital else {}), **(fields or {})}
     tokens = lines.withColumn("_fields", csv_fields(F.col(line_col)))
     count = F.size("_fields")
     date = csv_field(F.col("_fields"), DATE_FIELD)
@@ -52,8 +54,7 @@ def classify_billing_lines(lines: DataFrame, line_col: str = "line", keep_line:
     region = csv_field(F.col("_fields"), REGION_FIELD)
     staged = tokens.select("*", count.alias("field_count"), date.alias("_date"),
                            amount_text.alias("_amount_text"), region.alias("_region"),
-                           *([csv_field(F.col("_fields"), HOSPITAL_FIELD).alias("_hospital")]
-                             if with_hospital else []))
+                           *[csv_field(F.col("_fields"), number).alias(f"_{name}") for name, number in extra.items()])
     staged = staged.withColumn("reason", reason_from(staged))
     ok = F.col("reason").isNull()
     parsed = [
@@ -62,7 +63,7 @@ def classify_billing_lines(lines: DataFrame, line_col: str = "line", keep_line:
         F.when(ok, F.col("_date")).alias("admission_date"),
         F.when(ok, year_month_of(F.col("_date"))).alias("year_month"),
         F.when(ok, parse_java_double(F.col("_amount_text"))).alias("amount"),
-        *([F.when(ok, F.col("_hospital")).alias("hospital")] if with_hospital else []),
+        *[F.when(ok, F.col(f"_{name}")).alias(name) for name in extra],
         F.col("reason"),
     ]
     passthrough = [c for c in lines.columns if keep_line or c != line_col]
@@ -80,39 +81,47 @@ def reason_from(staged: DataFrame) -> Column:
             .when(~is_java_number(F.col("_amount_text")), F.lit(INVALID_BILLING_AMOUNT)))
 
 
-def valid_billing(lines: DataFrame, with_hospital: bool = False) -> DataFrame:
-    """Only the valid billing lines, with line_id, region, year_month and amount."""
-    parsed = classify_billing_lines(lines, keep_line=False, with_hospital=with_hospital)
-    cols = ["line_id", "region", "year_month", "amount"] + (["hospital"] if with_hospital else [])
+def valid_billing(lines: DataFrame, with_hospital: bool = False, fields: dict[str, int] | None = None) -> DataFrame:
+    """Only the valid billing lines, with line_id, region, year_month, amount and the ``fields`` asked for."""
+    parsed = classify_billing_lines(lines, keep_line=False, with_hospital=with_hospital, fields=fields)
+    cols = ["line_id", "region", "year_month", "amount"] + (["hospital"] if with_hospital else []) + list(fields or {})
     return parsed.where(F.col("reason").isNull()).select(*cols)
 
 
-def load_stored_baseline(baseline_lines: DataFrame, line_col: str = "line",
-                         order_col: str = "line_no") -> DataFrame:
-    """Load stored baseline text into one typed row per (region, year_month).
+def parse_stored_baseline(baseline_lines: DataFrame, line_col: str = "line", order_col: str = "line_no",
+                          group: str = "region") -> DataFrame:
+    """Type every stored baseline line: ``order_col``, the group, year_month, mean and std_dev.
 
-    Lines with fewer than 4 fields are skipped.  Region and month are fields 0
+    Lines with fewer than 4 fields are skipped.  Group and month are fields 0
     and 1, mean and std_dev fields 2 and 3, all trimmed; further fields are
-    ignored.  Statistics may spell NaN and Infinity in any case.  A later line (larger ``order_col``) replaces an earlier one with
-    the same key.  A line of 4+ fields whose mean or std_dev is not a number
-    fails the load: the check is tied to the key columns, so no query can prune
-    it away.
+    ignored.  Statistics may spell NaN and Infinity in any case.  A line of 4+
+    fields whose mean or std_dev is not a number fails the load: the check is
+    tied to the key columns, so no query can prune it away.
     """
-    fields = baseline_lines.select(F.col(order_col).alias("_order"),
-                                   csv_fields(F.col(line_col)).alias("_f"))
+    fields = baseline_lines.select(order_col, csv_fields(F.col(line_col)).alias("_f"))
     usable = fields.where(F.size("_f") >= 4)
     mean_text, std_text = csv_field(F.col("_f"), 2), csv_field(F.col("_f"), 3)
     numbers_ok = is_stat_number(mean_text) & is_stat_number(std_text)
     failure = F.raise_error(F.concat(F.lit("stored baseline line has a non-numeric statistic: "),
                                      F.array_join(F.col("_f"), ",")))
-    typed = usable.select(
-        "_order",
-        F.when(numbers_ok, csv_field(F.col("_f"), 0)).otherwise(failure).alias("region"),
+    return usable.select(
+        order_col,
+        F.when(numbers_ok, csv_field(F.col("_f"), 0)).otherwise(failure).alias(group),
         csv_field(F.col("_f"), 1).alias("year_month"),
         parse_stat_double(mean_text).alias("mean"),
         parse_stat_double(std_text).alias("std_dev"),
     )
-    return last_wins(typed, ("region", "year_month"), "_order", ("mean", "std_dev"))
+
+
+def load_stored_baseline(baseline_lines: DataFrame, line_col: str = "line", order_col: str = "line_no",
+                         group: str = "region") -> DataFrame:
+    """Load stored baseline text into one typed row per group and month.
+
+    A later line (larger ``order_col``) replaces an earlier one with the same
+    key; see :func:`parse_stored_baseline` for the rules of a line.
+    """
+    typed = parse_stored_baseline(baseline_lines, line_col, order_col, group)
+    return last_wins(typed, (group, "year_month"), order_col, ("mean", "std_dev"))
 
 
 LABELED_MIN_FIELDS = 5

@@ -50,14 +50,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "source_file", line_no.cast("int").alias("line_no"), "line")
 
 
-def scan_csv(spark: SparkSession, path: str, required: tuple[str, ...] = ()) -> DataFrame:
-    """Read a headered CSV with inferred types; fail fast on bad input.
+def scan_csv(spark: SparkSession, path: str, required: tuple[str, ...] = (), infer: bool = True) -> DataFrame:
+    """Read a headered CSV with inferred types, or all as text, so that no value changes its spelling.
 
-    Raises when the file yields no columns (empty file) or when a required
-    column is missing, before any other work runs.
+    Quoted values may hold line breaks, so a file is read by one task; give large
+    inputs as a folder of files.  Raises on a missing or empty file or a missing
+    required column, before any other work runs; a row that does not fit
+    the header fails the job that reads it.
     """
-    df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("escape", '"').option("mode", "FAILFAST").csv(path))
+    df = (spark.read.option("header", True).option("inferSchema", infer).option("escape", '"').option("multiLine", True)
+          .option("mode", "FAILFAST").csv(path))
     if not df.columns:
         raise ValueError(f"no columns in {path}: the file is empty")
     missing = [c for c in required if c not in df.columns]

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("billing_lines", "baseline_lines", "labeled_lines", "health_regions", "admissions",
-          "orders", "customer", "nation", "events")
+          "hospital_baseline_lines", "orders", "customer", "nation", "events")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
