@@ -172,6 +172,6 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share of it found."""
-    documents, benchmark = (read_table(spark, sf_dir, t, spread=False) for t in ("documents", "benchmark"))
+    documents, benchmark = (read_table(spark, sf_dir, t) for t in ("documents", "benchmark"))
     return benchmark_matches(documents, benchmark).select(
         F.col("id").alias("doc_id"), "item_id", "coverage", F.size("tiles").alias("n_tiles"), "tiles")

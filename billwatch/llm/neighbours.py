@@ -175,4 +175,4 @@ def nearest(df: DataFrame, is_query: Column, id: str = "vec_id", vector: str = "
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 nearest embeddings of every row whose id is divisible by 50."""
-    return nearest(read_table(spark, sf_dir, "embeddings", spread=False), F.col("vec_id") % 50 == 0)
+    return nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)

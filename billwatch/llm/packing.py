@@ -170,4 +170,4 @@ def pack_documents(df: DataFrame, tokenizer: str | None = None, with_ids: bool =
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
-    return pack_documents(read_table(spark, sf_dir, "documents", spread=False).select("doc_id", "text"))
+    return pack_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

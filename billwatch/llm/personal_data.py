@@ -216,7 +216,7 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's personal data: counts and digest of the strict spans, and all spans."""
-    found = find_personal_data(read_table(spark, sf_dir, "documents", spread=False).select("doc_id", "text"))
+    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

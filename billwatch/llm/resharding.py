@@ -92,14 +92,14 @@ def plan_transfers(blocks: pd.DataFrame, capacities: Sequence[float]) -> pd.Data
 def reshard(df: DataFrame, old: str, capacities: Sequence[float], path: str, text: str = "text") -> DataFrame:
     """Place all rows in ``len(capacities)`` shards and write the changed ones below ``path``.
 
-    ``old`` holds the present shard's number, from 0.  A row's size is its text's
+    ``old`` holds the present shard's number, from 0 (null: 0).  A row's size is its text's
     UTF-8 bytes (null: none) plus 8.  Returns the input with ``size``, ``shard`` and
     ``slot``, the row's place in its shard from 0, read back from the written files;
     rows of unchanged shards come from the input.  Equal rows move together.
     """
     spark = df.sparkSession
     size = F.coalesce(F.octet_length(F.col(f"`{text}`").cast("string")), F.lit(0)).cast("long") + 8
-    keyed = with_row_key(df).withColumns({"size": size, "_old": F.col(f"`{old}`").cast("int"),
+    keyed = with_row_key(df).withColumns({"size": size, "_old": F.coalesce(F.col(f"`{old}`").cast("int"), F.lit(0)),
                                           "_block": F.pmod(F.col(KEYS[0]), F.lit(BLOCKS)).cast("int")})
     sizes = keyed.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas()
     plan = plan_transfers(sizes.rename(columns={"_old": "old", "_block": "block"}), capacities)
@@ -121,7 +121,7 @@ def reshard(df: DataFrame, old: str, capacities: Sequence[float], path: str, tex
 
 def resharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spread the documents, now stored by source, over 24 shards of near equal size."""
-    documents = read_table(spark, sf_dir, "documents", spread=False)
+    documents = read_table(spark, sf_dir, "documents")
     sources = [r[0] for r in documents.select("source").distinct().orderBy("source").collect()]
     number = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s)), i) for i, s in enumerate(sources)], F.lit(0))
     placed = reshard(documents.select("doc_id", "text", number.alias("old_shard")), "old_shard", [1.0] * 24,

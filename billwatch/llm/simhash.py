@@ -245,6 +245,6 @@ def keep_one_of_each(df: DataFrame, id: str = "doc_id", text: str = "text", word
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates (3-word shingles, 2 bits)."""
-    documents = read_table(spark, sf_dir, "documents", spread=False).select("doc_id", "text")
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return near_duplicate_groups(documents).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

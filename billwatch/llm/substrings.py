@@ -193,6 +193,6 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35
 
 def document_repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the 35-word passages that also start anywhere else."""
-    documents = read_table(spark, sf_dir, "documents", spread=False).select("doc_id", "text")
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -174,7 +174,7 @@ def drop_toxic(df: DataFrame, labels: DataFrame, categories: Sequence[str] = ("q
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of good quality and of being toxic, and the decision."""
-    documents, labels = (read_table(spark, sf_dir, t, spread=False) for t in ("documents", "labels"))
+    documents, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
     chain = fit_chain(documents, labels, ("quality", "toxic"))
     scored = score(documents.select("doc_id", "text"), chain)
     for column in ("p_quality", "p_toxic"):

@@ -20,7 +20,7 @@ from billwatch.sources.tables import read_table
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier chain finds toxic."""
-    return drop_toxic(docs, read_table(spark, sf_dir, "labels", spread=False))
+    return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark", spread=False))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each stage's result written and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents", spread=False), run_folder(spark, "corpus")
+    docs, folder = read_table(spark, sf_dir, "documents"), run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
