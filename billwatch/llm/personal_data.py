@@ -14,6 +14,9 @@ the accepted profiles are a short list that every task gets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -37,26 +40,34 @@ LOOSE = {
     "card": r"[0-9](?:[ ./-]?[0-9])++",
     "phone": r"[+(]?[0-9](?:[ ().-]{0,3}+[0-9])++",
 }
+#: What a text must hold for a pattern to find anything that counts.  Most texts hold none of it.
+STRICT_SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
+LOOSE_SIGNS = {"email": r"@|at[)\]]", "ip": "[0-9][.,:] ?[0-9]", "card": r"[0-9](?:[ ./-]?[0-9]){6}",
+               "phone": r"[0-9](?:[ ().-]{0,3}[0-9]){6}"}
 FEATURES = ("digits", "separators", "brackets", "longest", "before", "after")
 #: Share of accepted proposals, on held-out documents, that must look like strict finds.
 PRECISION = 0.9
 
 
-def spans_of(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as an array of (start, end, value), in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    kind = "struct<start:int,end:int,value:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
+def spans_of(text: Column, pattern: str, sign: str, keep: Callable[[Column], Column]) -> Column:
+    """Leftmost non-overlapping matches as an array of (start, end, value), in code points.
+
+    Matches for which ``keep`` fails are left out, but nothing else can match in their place.
+    """
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    # The text after the last match has no value beside it.
+    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
     def add(state: Column, pair: Column) -> Column:
-        begin = (state["at"] + F.length(pair["gap"])).cast("int")
-        end = (begin + F.length(pair["value"])).cast("int")
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(
-            F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        begin = (state["at"] + pair["gap"]).cast("int")
+        end = (begin + F.coalesce(F.length(pair["value"]), F.lit(0))).cast("int")
+        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        return F.struct(end.alias("at"), F.when(pair["value"].isNotNull() & keep(pair["value"]), F.concat(
+            state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(start["spans"])
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    return F.when(text.rlike(sign), F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(none)
 
 
 def digits_of(value: Column) -> Column:
@@ -77,7 +88,7 @@ def _valid(kind: str, value: Column) -> Column:
         parts = F.transform(F.split(value, r"\."), lambda p: F.regexp_replace(p, "^0+", ""))
         return F.forall(parts, lambda p: (F.length(p) < 3) | (F.length(p) == 3) & (p <= "255"))
     if kind == "card":
-        return F.when(F.length(digits).between(16, 19), passes_luhn(digits)).otherwise(False)
+        return F.when((F.length(value) >= 16) & F.length(digits).between(16, 19), passes_luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(8, 15)
     return F.lit(True)
@@ -88,14 +99,8 @@ def with_strict_spans(df: DataFrame, text: str = "text") -> DataFrame:
 
     A null text is taken as empty.  Matches that fail a kind's check are dropped.
     """
-    body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    out = df.withColumn("_text", body).withColumn("_some", F.col("_text").rlike("[0-9@]"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def checked(kind: str) -> Column:
-        return F.filter(spans_of(F.col("_text"), STRICT[kind]), lambda s: _valid(kind, s["value"]))
-
-    return out.withColumns({kind: F.when(F.col("_some"), checked(kind)).otherwise(none) for kind in KINDS})
+    out = df.withColumn("_text", F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
+    return out.withColumns({kind: spans_of(F.col("_text"), STRICT[kind], STRICT_SIGNS[kind], partial(_valid, kind)) for kind in KINDS})
 
 
 def _overlaps(span: Column, others: Column) -> Column:
@@ -109,7 +114,10 @@ def _around(char: Column) -> Column:
 
 
 def with_proposals(df: DataFrame) -> DataFrame:
-    """Add ``proposals``: (kind, start, end, profile, positive) of each loose match with 7 digits or an at sign."""
+    """Add ``proposals``: (kind, start, end, profile, positive) of each loose match.
+
+    Card and phone numbers need 7 digits to be proposed.
+    """
     text = F.col("_text")
 
     def proposed(number: int, kind: str) -> Column:
@@ -128,14 +136,13 @@ def with_proposals(df: DataFrame) -> DataFrame:
                 profile = profile * 32 + f
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                             profile.cast("long").alias("profile"), _overlaps(s, F.col(kind)).alias("positive"))
-        spans = spans_of(text, LOOSE[kind])
-        if kind != "email":
-            spans = F.filter(spans, lambda s: F.length(digits_of(s["value"])) >= (4 if kind == "ip" else 7))
-        return F.transform(spans, describe)
 
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,profile:bigint,positive:boolean>>")
-    return df.withColumn("proposals", F.when(F.col("_some") | text.contains("at)") | text.contains("at]"),
-                                             F.concat(*[proposed(i, k) for i, k in enumerate(KINDS)])).otherwise(none))
+        def enough(value: Column) -> Column:
+            return F.lit(True) if kind in ("email", "ip") else (F.length(value) >= 7) & (F.length(digits_of(value)) >= 7)
+
+        return F.transform(spans_of(text, LOOSE[kind], LOOSE_SIGNS[kind], enough), describe)
+
+    return df.withColumn("proposals", F.concat(*[proposed(i, k) for i, k in enumerate(KINDS)]))
 
 
 def accepted_profiles(proposed: DataFrame) -> list[int]:
@@ -145,9 +152,8 @@ def accepted_profiles(proposed: DataFrame) -> list[int]:
     positive and negative proposals there is nothing to learn and nothing is accepted.
     """
     spark = proposed.sparkSession
-    held = F.abs(F.xxhash64("_text")) % 2
     counts = materialize(spark, proposed.where(F.size("proposals") > 0).select(
-        held.alias("held"), F.explode("proposals").alias("p")).groupBy("held", "p.profile", "p.positive").agg(
+        F.col("_held").alias("held"), F.explode("proposals").alias("p")).groupBy("held", "p.profile", "p.positive").agg(
         F.count("*").cast("double").alias("n")), "profiles")
     features = counts.select("held", "profile", F.col("positive").cast("double").alias("label"), "n", *[
         F.expr(f"cast(shiftright(profile, {5 * (len(FEATURES) - 1 - i)}) & 31 as double)").alias(name)
@@ -168,21 +174,24 @@ def accepted_profiles(proposed: DataFrame) -> list[int]:
     return sorted(r[0] for r in scored.join(limits, "kind").where("score >= limit").select("profile").distinct().collect())
 
 
-def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
+def find_personal_data(df: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the strict spans of each kind and ``added``: accepted proposals that overlap none of them.
 
     Of overlapping proposals the first in the order of ``KINDS``, then of the text, is kept.
+    Columns of these names are replaced.  The texts are searched once and the spans written
+    beside them, or without them if ``keep_text`` is false.
     """
-    proposed = with_proposals(with_strict_spans(df, text))
+    proposed = with_proposals(with_strict_spans(df, text)).withColumn("_held", F.pmod(F.xxhash64("_text"), F.lit(2)))
+    proposed = materialize(df.sparkSession, proposed.drop("_text", *([] if keep_text else [text])), "personal_data")
     accepted = accepted_profiles(proposed)
     kind = "array<struct<kind:string,start:int,end:int>>"
     if not accepted:
-        return proposed.withColumn("added", F.array().cast(kind)).drop("proposals", "_some")
+        return proposed.withColumn("added", F.array().cast(kind)).drop("proposals", "_held")
     new = F.filter("proposals", lambda p: ~p["positive"] & p["profile"].isin(accepted) & ~_overlaps(
         p, F.concat(*[F.col(k) for k in KINDS])))
     apart = F.aggregate(new, F.array().cast(kind), lambda kept, p: F.when(_overlaps(p, kept), kept).otherwise(
         F.concat(kept, F.array(F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"))))))
-    return proposed.withColumn("added", apart).drop("proposals", "_some")
+    return proposed.withColumn("added", apart).drop("proposals", "_held")
 
 
 def _named(spans: Column, kind: str) -> Column:
@@ -201,22 +210,24 @@ def all_spans() -> Column:
 
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data in the text by its kind in square brackets; null texts stay null."""
-    found = find_personal_data(df, text)
+    # Numbered names cannot clash with those of the span columns.
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    found = find_personal_data(df.toDF(*names.values()), names[text])
     spans = F.array_sort(F.transform(all_spans(), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    body = F.col("_text")
+    body = F.col(names[text]).cast("string")
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     done = F.aggregate(spans, state, lambda a, s: F.when(s["start"] < a["at"], F.struct(
         F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))).otherwise(F.struct(s["end"].alias("at"), F.concat(
             a["out"], F.substring(body, a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("out"))),
         lambda a: F.concat(a["out"], F.substring(body, a["at"] + 1, F.length(body))))
-    return found.withColumn(text, F.when(F.size(spans) > 0, done).otherwise(F.col(f"`{text}`"))).select(
-        *[f"`{c}`" for c in df.columns])
+    return found.withColumn(names[text], F.when(F.size(spans) > 0, done).otherwise(F.col(names[text]))).select(
+        *[F.col(number).alias(c) for c, number in names.items()])
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's personal data: counts and digest of the strict spans, and all spans."""
-    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"), keep_text=False)
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

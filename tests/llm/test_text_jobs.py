@@ -142,6 +142,32 @@ def test_strict_spans_and_redaction(spark, empty):
     clean = {r.doc_id: r.text for r in personal_data.redact(df).collect()}
     assert clean[0] == "é mail [EMAIL], now" and clean[4] == "call [PHONE] or +12" and clean[5] is None and clean[6] == ""
     assert personal_data.redact(empty).count() == 0
+    clash = personal_data.redact(df.selectExpr("doc_id", "text", "'mine' as email", "1 as added", "text as _text"))
+    assert clash.columns == ["doc_id", "text", "email", "added", "_text"]
+    assert {(r.email, r.added) for r in clash.collect()} == {("mine", 1)} and clash.where("doc_id = 0").first().text == clean[0]
+
+
+def test_strict_spans_match_plain_patterns(spark):
+    """Random texts made up for the test, against Python's matcher and checks written out in full."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def counts(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(digits[::-1])) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    texts = ["".join(RANDOM.choices("0123456789.@+- (aé\n", [9] * 10 + [14, 6, 4, 5, 5, 1, 6, 2, 1], k=RANDOM.randint(0, 400)))
+             for _ in range(300)]
+    texts += ["".join(RANDOM.choices("0123456789 ", [9] * 10 + [3], k=200)) for _ in range(100)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.with_strict_spans(df).collect():
+        for kind, pattern in plain.items():
+            assert [(s.start, s.end, s.value) for s in row[kind]] == [
+                (*m.span(), m[0]) for m in re.finditer(pattern, row.text) if counts(kind, m[0])], (kind, row.text)
 
 
 def test_toxicity_on_held_out_documents(spark, odd, empty):
