@@ -50,19 +50,28 @@ PRECISION = 0.9
 
 
 def spans_of(text: Column, pattern: str, sign: str, keep: Callable[[Column], Column]) -> Column:
-    """Leftmost non-overlapping matches as an array of (start, end, value), in code points.
+    """Leftmost non-overlapping matches as an array of (start, end, value, before, after), in code points.
 
-    Matches for which ``keep`` fails are left out, but nothing else can match in their place.
+    ``before`` and ``after`` are the characters next to a match, empty at the ends of the
+    text and beside another match.  Matches for which ``keep`` fails are left out, but nothing else can match in their place.
     """
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    # The text after the last match has no value beside it.
-    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+
+    def measure(gaps: Column) -> Column:
+        return F.transform(gaps, lambda gap, i: F.struct(
+            F.length(gap).alias("length"), F.substring(gap, -1, 1).alias("before"),
+            F.substring(F.get(gaps, i + 1), 1, 1).alias("after")))
+
+    # The one-element array lets the text be split once.  Its last piece has no match after it.
+    gaps = F.transform(F.array(F.split(text, pattern, -1)), measure)[0]
+    pairs = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
     def add(state: Column, pair: Column) -> Column:
-        begin = (state["at"] + pair["gap"]).cast("int")
+        begin = (state["at"] + pair["gap"]["length"]).cast("int")
         end = (begin + F.coalesce(F.length(pair["value"]), F.lit(0))).cast("int")
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"),
+                        pair["gap"]["before"].alias("before"), pair["gap"]["after"].alias("after"))
         return F.struct(end.alias("at"), F.when(pair["value"].isNotNull() & keep(pair["value"]), F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -95,7 +104,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def with_strict_spans(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``email``, ``ip``, ``card`` and ``phone``: arrays of (start, end, value).
+    """Add ``email``, ``ip``, ``card`` and ``phone``: arrays of the spans that :func:`spans_of` describes.
 
     A null text is taken as empty.  Matches that fail a kind's check are dropped.
     """
@@ -129,8 +138,7 @@ def with_proposals(df: DataFrame) -> DataFrame:
                 F.least(F.length(F.regexp_replace(value, "[^ .,:/-]", "")), F.lit(5)),
                 F.when(value.rlike(r"[()\[\]]"), 1).otherwise(0),
                 F.least(F.array_max(runs), F.lit(17)),
-                _around(F.when(s["start"] > 0, F.substring(text, s["start"], F.lit(1))).otherwise("")),
-                _around(F.substring(text, s["end"] + 1, F.lit(1)))]
+                _around(s["before"]), _around(s["after"])]
             profile = F.lit(number).cast("long")
             for f in features:
                 profile = profile * 32 + f
