@@ -1,9 +1,9 @@
 """Score documents for toxicity with a chain of linear classifiers.
 
 The categories are predicted one after the other.  Each logistic model sees the
-presence of the words that tell most about its category, and the log-odds of all
-earlier categories.  In training those come from models that did not see the
-document (out-of-fold), as they will at prediction time.
+presence of every word and of the beginnings of longer words, whose endings vary,
+and the log-odds of all earlier categories.  In training those come from models
+that did not see the document (out-of-fold), as they will at prediction time.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from billwatch.llm.words import ASCII_NON_WORD, words_of
+from billwatch.llm.words import ASCII_NON_WORD, mix, range_hashes, words_of
 from billwatch.sources.tables import read_table
 
-WORD_BITS = 20
-#: Labelled documents used for training at most, those with the smallest id hashes.
+WORD_BITS = 22
+#: Different labelled texts used for training at most, those with the smallest hashes.
 MAX_LABELLED = 10_000
-FEATURES = 64
+#: Lengths in bytes of the word beginnings that count besides whole words.
+STEMS = (4, 6)
 FOLDS = 3
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @dataclass
@@ -38,79 +40,114 @@ class Link:
     earlier: np.ndarray
     intercept: float
 
-    def log_odds(self, present: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return np.clip(present @ self.weights + before @ self.earlier + self.intercept, -30, 30)
+    def log_odds(self, rows: np.ndarray, cells: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Of each row of ``before``, given the (row, cell) pairs of the texts in any order."""
+        known = np.zeros(1 << WORD_BITS, bool)
+        known[self.cells] = True
+        held = known[cells]
+        both = np.unique((rows[held] << WORD_BITS) | cells[held])
+        weights = self.weights[np.searchsorted(self.cells, both & ((1 << WORD_BITS) - 1))]
+        words = np.bincount(both >> WORD_BITS, weights=weights, minlength=len(before))
+        return np.clip(words + before @ self.earlier + self.intercept, -30, 30)
 
 
 def word_cells(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For chunks of rows: first row, number of rows, and (row, cell) of each word."""
+    """For chunks of rows: first row, number of rows, and (row, cell) of each word and word beginning."""
     for words in words_of(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), ASCII_NON_WORD):
-        counts = np.diff(words.bounds)
-        yield (words.first_row, len(counts), np.repeat(np.arange(len(counts)), counts),
-               (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+        counts, data = np.diff(words.bounds), _BYTES[words.data]
+        row = np.repeat(np.arange(len(counts)), counts)
+        rows, hashes = [row], [words.hashes]
+        for size in STEMS:
+            longer = words.ends - words.starts > size
+            starts = words.starts[longer]
+            rows.append(row[longer])
+            hashes.append(mix(range_hashes(data, starts, starts + size) + np.uint64(size)))
+        yield (words.first_row, len(counts), np.concatenate(rows),
+               (np.concatenate(hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64))
 
 
 def _fit(category: str, rows: np.ndarray, cells: np.ndarray, before: np.ndarray, label: np.ndarray,
-         penalty: float = 1.0) -> Link:
-    """Ridge logistic regression by Newton steps on the words with the largest chi-square statistic."""
-    n, positive = len(label), label.sum()
-    seen = np.bincount(cells, minlength=1 << WORD_BITS).astype(float)
-    hits = np.bincount(cells, weights=label[rows], minlength=1 << WORD_BITS)
-    share = min(max(positive / max(n, 1), 1e-6), 1 - 1e-6)
-    chi = (hits - seen * share) ** 2 / np.maximum(seen * share * (1 - share) * (1 - seen / (n + 1)), 1e-9)
-    chi[seen < 3] = 0
-    chosen = np.argsort(-chi, kind="stable")[:FEATURES]
-    x = np.concatenate([_present(rows, cells, n, chosen), before, np.ones((n, 1))], axis=1)
-    w = np.zeros(x.shape[1])
-    w[-1] = np.log(share / (1 - share))
-    ridge = np.full(len(w), penalty)
-    ridge[-1] = 1e-6
-    for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (label - p) - ridge * w)
-        w += step
-        if np.abs(step).max() < 1e-5:
-            break
-    return Link(category, chosen, w[:len(chosen)], w[len(chosen):-1], w[-1])
-
+         least: float = 2.0, deviations: float = 1.0) -> Link:
+    """Lasso logistic regression on all cells, by coordinate descent; each (row, cell) is given once.
 
-def _present(rows: np.ndarray, cells: np.ndarray, n: int, chosen: np.ndarray) -> np.ndarray:
-    column = np.full(1 << WORD_BITS, -1)
-    column[chosen] = np.arange(len(chosen))
-    at = column[cells]
-    x = np.zeros((n, len(chosen)))
-    x[rows[at >= 0], at[at >= 0]] = 1
-    return x
+    A cell's penalty is ``deviations`` standard deviations of its gradient under chance, and at
+    least ``least``.  The descent runs over the cells that can have a weight; after it the
+    gradients of all cells are looked at again, until no further cell gains one.
+    """
+    n = len(label)
+    share = min(max(label.mean() if n else 0.0, 1e-6), 1 - 1e-6)
+    seen = np.bincount(cells, minlength=1 << WORD_BITS)
+    penalty = np.maximum(least, deviations * np.sqrt(seen * share * (1 - share)))
+    order = np.argsort(cells, kind="stable")
+    ends, by_cell = np.cumsum(seen), rows[order]
+    odds, intercept, earlier = np.full(n, np.log(share / (1 - share))), np.log(share / (1 - share)), np.zeros(before.shape[1])
+    weights: dict[int, float] = {}
+
+    def step(at: np.ndarray | slice, x: np.ndarray | float, weight: float, cost: float, ridge: float = 0.0) -> float:
+        """Move one weight by at most 1 / max(x), within which the curvature is bounded."""
+        reach = 1 / max(np.abs(x).max(), 1e-9) if isinstance(x, np.ndarray) else 1.0
+        f = odds[at]
+        far = np.maximum(np.abs(f) - 1, 0)
+        bound = (x * x / (2 + np.exp(far) + np.exp(-far))).sum() + ridge + 1e-9
+        slope = (x * (1 / (1 + np.exp(-f)) - label[at])).sum() + ridge * weight
+        target = weight - slope / bound
+        target = np.sign(target) * max(abs(target) - cost / bound, 0)
+        move = min(max(target - weight, -reach), reach)
+        odds[at] = np.clip(f + move * x, -500, 500)
+        return move
+
+    while n:
+        slopes = np.abs(np.bincount(cells, weights=(1 / (1 + np.exp(-odds)) - label)[rows], minlength=1 << WORD_BITS)) / penalty
+        gain = np.flatnonzero(slopes > 1.02)
+        new = [int(c) for c in gain[np.argsort(-slopes[gain], kind="stable")] if int(c) not in weights][:400]
+        weights.update(dict.fromkeys(new, 0.0))
+        for _ in range(3 if new else 50):
+            largest = abs(move := step(slice(None), 1.0, intercept, 0.0))
+            intercept += move
+            for i, column in enumerate(before.T):
+                earlier[i] += step(slice(None), column, earlier[i], 0.0, 1.0)
+            for cell in weights:
+                move = step(by_cell[ends[cell] - seen[cell]:ends[cell]], 1.0, weights[cell], penalty[cell])
+                weights[cell] += move
+                largest = max(largest, abs(move))
+            if largest < 0.01:
+                break
+        if not new:
+            break
+    chosen = np.array(sorted(c for c, w in weights.items() if w), np.int64)
+    return Link(category, chosen, np.array([weights[c] for c in chosen.tolist()]), earlier, float(intercept))
 
 
 def fit_chain(df: DataFrame, labels: DataFrame, categories: Sequence[str], id: str = "doc_id",
               text: str = "text", limit: int = MAX_LABELLED) -> list[Link]:
-    """Fit one model for each category, in the given order, on at most ``limit`` labelled documents.
+    """Fit one model for each category, in the given order, on at most ``limit`` different labelled texts.
 
-    Rows with a null id or label are left out.  Without labelled documents the chain is empty.
+    Equal texts count once, with the mean of their labels.  Rows with a null id or label are
+    left out.  Without labelled documents the chain is empty.
     """
     names = [f"label{i}" for i in range(len(categories))]
     known = labels.select(F.col(f"`{id}`").alias("id"), *[F.col(f"`{c}`").cast("double").alias(n)
-                                                         for c, n in zip(categories, names)]).dropna()
+                                                         for c, n in zip(categories, names)]).dropna().dropDuplicates(["id"])
+    texts = df.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).withColumn("hash", F.xxhash64("text"))
+    different = texts.select("id", "hash").join(known, "id").groupBy("hash").agg(F.min("id").alias("id"), *[F.avg(n).alias(n) for n in names])
     # The sample's size is bounded, so it can be sent to the scan of the documents.
-    sample = F.broadcast(known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(limit))
+    sample = F.broadcast(different.orderBy("hash").limit(limit))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, n, rows, cells in word_cells(batch.column(len(names) + 1)):
+            for first, n, rows, cells in word_cells(batch.column(len(names) + 2)):
                 both = np.unique((rows << WORD_BITS) | cells)
                 bounds = np.searchsorted(both >> WORD_BITS, np.arange(n + 1))
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                                  pa.array((both & ((1 << WORD_BITS) - 1)).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*[c.slice(first, n) for c in batch.columns[:-1]], lists],
-                                                 names=["id", *names, "cells"])
+                                                 names=["id", "hash", *names, "cells"])
 
-    given = df.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).join(sample, "id")
-    given = given.select("id", *names, "text")
-    table = given.mapInArrow(run, given.drop("text").schema.add("cells", ArrayType(IntegerType()))).dropDuplicates(["id"]).toArrow()
+    given = texts.join(sample, ["id", "hash"]).select("id", "hash", *names, "text")
+    table = given.mapInArrow(run, given.drop("text").schema.add("cells", ArrayType(IntegerType()))).dropDuplicates(["hash"]).toArrow()
     if not len(table):
         return []
-    table = table.sort_by("id").combine_chunks()
+    table = table.sort_by("hash").combine_chunks()
     lists = table["cells"].combine_chunks()
     rows = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
     cells = lists.values.to_numpy().astype(np.int64)
@@ -126,8 +163,7 @@ def fit_chain(df: DataFrame, labels: DataFrame, categories: Sequence[str], id: s
             link = _fit(category, number[rows[inside[rows]]], cells[inside[rows]], before[inside], label[inside])
             out = ~inside
             number = np.cumsum(out) - 1
-            present = _present(number[rows[out[rows]]], cells[out[rows]], int(out.sum()), link.cells)
-            held[out] = link.log_odds(present, before[out])
+            held[out] = link.log_odds(number[rows[out[rows]]], cells[out[rows]], before[out])
         before = np.column_stack([before, held])
     return chain
 
@@ -148,7 +184,7 @@ def score(df: DataFrame, chain: list[Link], text: str = "text") -> DataFrame:
             for _, n, rows, cells in word_cells(batch.column(len(names))):
                 odds = np.zeros((n, 0))
                 for link in chain:
-                    odds = np.column_stack([odds, link.log_odds(_present(rows, cells, n, link.cells), odds)])
+                    odds = np.column_stack([odds, link.log_odds(rows, cells, odds)])
                 scores.append(1 / (1 + np.exp(-odds)))
             found = np.concatenate(scores) if scores else np.zeros((0, len(chain)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(c) for c in found.T]], names=[*names, *added])

@@ -181,6 +181,18 @@ def test_toxicity_on_held_out_documents(spark, odd, empty):
     assert toxicity.fit_chain(df, empty.selectExpr("doc_id", "1 as toxic"), ("toxic",)) == []
 
 
+def test_toxicity_knows_many_insults_despite_copies(spark):
+    # Insults with varying endings and their labels, made up for the test.
+    insults = ["".join(RANDOM.choices("bcdfgklmnprstvz", k=7)) for _ in range(100)]
+    rows = [(i, f"{sentence(30)} {insults[i // 2 % 100]}{RANDOM.choice(['a', 'en', 'os'])} {sentence(9)}" if i % 2 else sentence(40), i % 2)
+            for i in range(3000)]
+    copies = [(10_000 + i, "so " + " ".join(f"copied{j}" for j in range(80)), 1) for i in range(300)]
+    df = spark.createDataFrame(rows + copies, "doc_id long, text string, toxic int")
+    chain = toxicity.fit_chain(df.select("doc_id", "text"), df.where("doc_id < 2000 or doc_id >= 10000").select("doc_id", "toxic"), ("toxic",))
+    held = toxicity.score(df.where("doc_id between 2000 and 2999"), chain).collect()
+    assert np.mean([(r.p_toxic >= 0.5) == (r.toxic == 1) for r in held]) > 0.97
+
+
 def test_nearest_license_file_counts(spark, empty):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "no notice"), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
             ("a/y.py", "Licensed under the Apache License, Version 2.0.\ncode"), ("z/x.py", None), (None, "text"), ("top", "")]
