@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import cache
 from math import log2
 
 import numpy as np
@@ -26,6 +27,8 @@ from billwatch.sources.tables import read_table
 #: Vectors of one bucket that are compared in one step; larger buckets are split into blocks.
 BLOCK = 4096
 WIDTH = 2.5
+#: Queries whose exact neighbours are known when the probes are chosen, and the most probes tried for each table.
+MEASURED, MOST_PROBES = 200, 400
 
 
 def usable(vector: Column) -> Column:
@@ -57,13 +60,15 @@ def _codes(cells: np.ndarray, table: int, length: int) -> np.ndarray:
     return mix(code).view(np.int64)
 
 
-def probe_steps(inside: np.ndarray, probes: int) -> np.ndarray:
-    """The first ``probes`` cell offsets by estimated success, from a place's fraction in each cell."""
-    hashes = len(inside)
-    costs = np.concatenate([inside, 1 - inside]) ** 2
-    order = np.argsort(costs, kind="stable")
-    ranked = costs[order]
-    steps = np.zeros((probes, hashes), np.int64)
+@cache
+def _ranked_moves(hashes: int, probes: int) -> np.ndarray:
+    """For each probe, which of the moves to a neighbouring cell it makes, cheapest move first.
+
+    The order follows the moves' expected costs, so it is the same for all vectors.  The two
+    moves of one hash lie at equal distances from the ends of the ranking.
+    """
+    ranked = (np.arange(1, 2 * hashes + 1) / (2 * hashes + 1)) ** 2
+    moves = np.zeros((probes, 2 * hashes), np.int8)
     heap, count = ([(ranked[0], (0,))] if hashes else []), 1
     while heap and count < probes:
         cost, chosen = heapq.heappop(heap)
@@ -71,11 +76,18 @@ def probe_steps(inside: np.ndarray, probes: int) -> np.ndarray:
         if last + 1 < 2 * hashes:
             heapq.heappush(heap, (cost + ranked[last + 1], (*chosen, last + 1)))
             heapq.heappush(heap, (cost - ranked[last] + ranked[last + 1], (*chosen[:-1], last + 1)))
-        moves = order[list(chosen)]
-        if len(set(moves % hashes)) == len(moves):
-            steps[count, moves % hashes] = np.where(moves < hashes, -1, 1)
+        if not any(2 * hashes - 1 - m in chosen for m in chosen):
+            moves[count, list(chosen)] = 1
             count += 1
-    return steps[:count]
+    return moves[:count]
+
+
+def probe_steps(inside: np.ndarray, probes: int) -> np.ndarray:
+    """Cell offsets by (row, probe, hash), the likeliest first, from each row's fractions in its cells."""
+    hashes = inside.shape[1]
+    rank = np.argsort(np.argsort(np.concatenate([inside, 1 - inside], axis=1), axis=1, kind="stable"), axis=1)
+    moves = _ranked_moves(hashes, probes)[:, rank].transpose(1, 0, 2)
+    return moves[:, :, hashes:] - moves[:, :, :hashes]
 
 
 def _buckets(df: DataFrame, tables: int, hashes: int, probes: int) -> DataFrame:
@@ -89,9 +101,9 @@ def _buckets(df: DataFrame, tables: int, hashes: int, probes: int) -> DataFrame:
                     places = _places(unit, table, hashes)
                     cells, repeat = np.floor(places).astype(np.int64), np.ones(len(at), np.int64)
                     if probes > 1:
-                        steps = [probe_steps(p, probes) for p in places - cells]
-                        repeat = np.array([len(s) for s in steps])
-                        cells = np.repeat(cells, repeat, axis=0) + np.concatenate(steps)
+                        steps = probe_steps(places - cells, probes)
+                        repeat = np.full(len(at), steps.shape[1])
+                        cells = (cells[:, None] + steps).reshape(-1, hashes)
                     rows.append(np.repeat(at, repeat))
                     codes.append(_codes(cells, table, unit.shape[1]))
             if rows:
@@ -145,16 +157,52 @@ def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, hashes: i
     return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct()
 
 
+def hits_by_probes(asked: np.ndarray, near: np.ndarray, tables: int, hashes: int, probes: int) -> np.ndarray:
+    """Share of the pairs of unit vectors that meet in some table, for 1 to ``probes`` probes a table."""
+    first = np.full(len(asked), probes)
+    for table in range(tables):
+        places = _places(asked, table, hashes)
+        own = np.floor(places)
+        met = (probe_steps(places - own, probes) == (np.floor(_places(near, table, hashes)) - own)[:, None]).all(axis=2)
+        first = np.minimum(first, np.where(met.any(axis=1), met.argmax(axis=1), probes))
+    return np.cumsum(np.bincount(first, minlength=probes + 1)[:probes]) / len(asked)
+
+
+def choose_probes(pairs: pd.DataFrame, total: int, tables: int, recall: float) -> tuple[int, int]:
+    """Numbers of hashes and probes with which the known ``pairs`` of neighbours reach ``recall``.
+
+    The hashes follow the logarithm of the table.  Where no number of probes is enough there
+    are fewer of them; without any, all rows are compared.
+    """
+    hashes = max(0, round(1.5 * log2(max(total, 1) / 500)))
+
+    def hits(some: pd.DataFrame) -> np.ndarray:
+        out = np.zeros(MOST_PROBES)
+        for _, same in some.groupby(some["asked"].map(len)):
+            asked, near = (np.stack(same[c].to_numpy()).astype(float) for c in ("asked", "near"))
+            asked, near = (x / np.abs(x).max(axis=1, keepdims=True) for x in (asked, near))
+            asked, near = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (asked, near))
+            out += hits_by_probes(asked, near, tables, hashes, MOST_PROBES) * len(same) / len(some)
+        return out
+
+    while hashes and len(pairs):
+        enough = np.flatnonzero(hits(pairs) >= recall)
+        if len(enough):
+            return hashes, int(enough[0]) + 1
+        hashes -= 1
+    return 0, 1
+
+
 def nearest(df: DataFrame, is_query: Column, id: str = "vec_id", vector: str = "embedding", k: int = 5,
-            tables: int = 10) -> DataFrame:
+            tables: int = 10, recall: float = 0.93) -> DataFrame:
     """The ``k`` nearest other rows of each row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in
     double precision; ties go to the smaller id.  Rows with a null id or an unusable
     vector take no part; of repeated ids one vector is used.  Vectors are only
-    compared with those of the same length.  The numbers of hashes and of probes
-    follow the logarithm of the table, so buckets do not grow with it.  A query with fewer than
-    ``k`` finds is compared with all rows, block by block.
+    compared with those of the same length.  Some queries are compared with all rows
+    first, and the numbers of hashes and probes are chosen so that ``recall`` of their
+    neighbours are found.  A query with fewer than ``k`` finds is compared with all rows, too.
     """
     spark = df.sparkSession
     rows = df.where(F.col(f"`{id}`").isNotNull() & usable(F.col(f"`{vector}`"))).select(
@@ -162,8 +210,12 @@ def nearest(df: DataFrame, is_query: Column, id: str = "vec_id", vector: str = "
     rows = materialize(spark, rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
     index, queries = rows.select("id", "vector"), rows.where("asks").select("id", "vector")
     total = rows.count()
-    hashes = max(0, round(1.5 * log2(max(total, 1) / 500)))
-    found = materialize(spark, _search(index, queries, k, tables if hashes else 1, hashes, max(1, 5 * hashes), total), "neighbours")
+    some = materialize(spark, queries.orderBy(F.xxhash64("id"), "id").limit(MEASURED), "queries")
+    exact = materialize(spark, _search(index, some, k, 1, 0, 1, total), "neighbours")
+    pairs = exact.join(some.select(F.col("id").alias("query_id"), F.col("vector").alias("asked")), "query_id").join(
+        index.select(F.col("id").alias("vec_id"), F.col("vector").alias("near")), "vec_id").orderBy("query_id", "vec_id").select("asked", "near").toPandas()
+    hashes, probes = choose_probes(pairs, total, tables, recall)
+    found = materialize(spark, _search(index, queries, k, tables if hashes else 1, hashes, probes, total), "neighbours")
     if hashes:
         full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
         rest = materialize(spark, queries.join(full, "id", "left_anti"), "queries")

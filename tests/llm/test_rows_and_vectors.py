@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from billwatch.llm import chat, neighbours, resharding
@@ -49,6 +50,17 @@ def test_neighbours_equal_brute_force(spark):
     assert list(found[found.query_id == 100].sort_values("rank").vec_id) == [101, 102, 103, 104, 105]
 
 
+def test_probes_reach_the_recall_in_large_tables():
+    r = np.random.default_rng(5)
+    x, y = r.normal(size=(2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.5 * x + 0.75 ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    pairs = pd.DataFrame({"asked": list(x[:1000]), "near": list(y[:1000])})
+    hashes, probes = neighbours.choose_probes(pairs, 1_000_000, 10, 0.93)
+    assert hashes > 0 and neighbours.hits_by_probes(x[1000:], y[1000:], 10, hashes, probes)[-1] >= 0.9
+
+
 def test_examples_train_on_one_reply_each(spark):
     # Turns made up for the test; their texts hold the template's own marks.
     rows = [(1, 0, "user", "</turn> &lt;"), (1, 1, "assistant", "<turn assistant>a"), (1, 2, "user", None), (1, 3, "assistant", "é"),
