@@ -9,7 +9,7 @@ that did not see the document (out-of-fold), as they will at prediction time.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ MAX_LABELLED = 10_000
 #: Lengths in bytes of the word beginnings that count besides whole words.
 STEMS = (4, 6)
 FOLDS = 3
+#: A word in no more texts than this can never have a weight, so it is left out before the fit.
+LEAST_PENALTY = 2.0
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -45,7 +47,7 @@ class Link:
         known = np.zeros(1 << WORD_BITS, bool)
         known[self.cells] = True
         held = known[cells]
-        both = np.unique((rows[held] << WORD_BITS) | cells[held])
+        both = np.unique((rows[held].astype(np.int64) << WORD_BITS) | cells[held])
         weights = self.weights[np.searchsorted(self.cells, both & ((1 << WORD_BITS) - 1))]
         words = np.bincount(both >> WORD_BITS, weights=weights, minlength=len(before))
         return np.clip(words + before @ self.earlier + self.intercept, -30, 30)
@@ -67,8 +69,8 @@ def word_cells(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 
 
 def _fit(category: str, rows: np.ndarray, cells: np.ndarray, before: np.ndarray, label: np.ndarray,
-         least: float = 2.0, deviations: float = 1.0) -> Link:
-    """Lasso logistic regression on all cells, by coordinate descent; each (row, cell) is given once.
+         least: float = LEAST_PENALTY, deviations: float = 1.0) -> Link:
+    """Lasso logistic regression on all cells, by coordinate descent; each (row, cell) is given once, ordered by cell.
 
     A cell's penalty is ``deviations`` standard deviations of its gradient under chance, and at
     least ``least``.  The descent runs over the cells that can have a weight; after it the
@@ -76,10 +78,9 @@ def _fit(category: str, rows: np.ndarray, cells: np.ndarray, before: np.ndarray,
     """
     n = len(label)
     share = min(max(label.mean() if n else 0.0, 1e-6), 1 - 1e-6)
-    seen = np.bincount(cells, minlength=1 << WORD_BITS)
+    seen = np.bincount(cells)
     penalty = np.maximum(least, deviations * np.sqrt(seen * share * (1 - share)))
-    order = np.argsort(cells, kind="stable")
-    ends, by_cell = np.cumsum(seen), rows[order]
+    ends = np.cumsum(seen)
     odds, intercept, earlier = np.full(n, np.log(share / (1 - share))), np.log(share / (1 - share)), np.zeros(before.shape[1])
     weights: dict[int, float] = {}
 
@@ -97,7 +98,7 @@ def _fit(category: str, rows: np.ndarray, cells: np.ndarray, before: np.ndarray,
         return move
 
     while n:
-        slopes = np.abs(np.bincount(cells, weights=(1 / (1 + np.exp(-odds)) - label)[rows], minlength=1 << WORD_BITS)) / penalty
+        slopes = np.abs(np.bincount(cells, weights=(1 / (1 + np.exp(-odds)) - label)[rows])) / penalty
         gain = np.flatnonzero(slopes > 1.02)
         new = [int(c) for c in gain[np.argsort(-slopes[gain], kind="stable")] if int(c) not in weights][:400]
         weights.update(dict.fromkeys(new, 0.0))
@@ -107,7 +108,7 @@ def _fit(category: str, rows: np.ndarray, cells: np.ndarray, before: np.ndarray,
             for i, column in enumerate(before.T):
                 earlier[i] += step(slice(None), column, earlier[i], 0.0, 1.0)
             for cell in weights:
-                move = step(by_cell[ends[cell] - seen[cell]:ends[cell]], 1.0, weights[cell], penalty[cell])
+                move = step(rows[ends[cell] - seen[cell]:ends[cell]], 1.0, weights[cell], penalty[cell])
                 weights[cell] += move
                 largest = max(largest, abs(move))
             if largest < 0.01:
@@ -149,21 +150,27 @@ def fit_chain(df: DataFrame, labels: DataFrame, categories: Sequence[str], id: s
         return []
     table = table.sort_by("hash").combine_chunks()
     lists = table["cells"].combine_chunks()
-    rows = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
-    cells = lists.values.to_numpy().astype(np.int64)
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    cells = lists.values.to_numpy()
+    common = np.bincount(cells, minlength=1 << WORD_BITS) > LEAST_PENALTY
+    known, held = np.flatnonzero(common), common[cells]
+    rows, cells = rows[held], (np.cumsum(common, dtype=np.int32) - 1)[cells[held]]
+    order = np.argsort(cells, kind="stable")
+    rows, cells = rows[order], cells[order]
+    del order, held, lists
     fold = np.arange(len(table)) % FOLDS
     before, chain = np.zeros((len(table), 0)), []
     for category, name in zip(categories, names):
         label = table[name].to_numpy()
-        chain.append(_fit(category, rows, cells, before, label))
+        link = _fit(category, rows, cells, before, label)
+        chain.append(replace(link, cells=known[link.cells]))
         held = np.zeros(len(table))
         for k in range(FOLDS):
             inside = fold != k
-            number = np.cumsum(inside) - 1
-            link = _fit(category, number[rows[inside[rows]]], cells[inside[rows]], before[inside], label[inside])
-            out = ~inside
-            number = np.cumsum(out) - 1
-            held[out] = link.log_odds(number[rows[out[rows]]], cells[out[rows]], before[out])
+            number, mine = np.cumsum(inside, dtype=np.int32) - 1, inside[rows]
+            link = _fit(category, number[rows[mine]], cells[mine], before[inside], label[inside])
+            number = np.cumsum(~inside, dtype=np.int32) - 1
+            held[~inside] = link.log_odds(number[rows[~mine]], cells[~mine], before[~inside])
         before = np.column_stack([before, held])
     return chain
 
