@@ -20,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billwatch.llm.vectors import dense, widest
 from billwatch.llm.words import mix
 from billwatch.plans.staging import materialize
 from billwatch.sources.tables import read_table
 
 #: Vectors of one bucket that are compared in one step; larger buckets are split into blocks.
 BLOCK = 4096
+#: Queries compared with a block at once, and groups of buckets that tasks search by themselves, at least.
+ASKED, GROUPS = 512, 32
 WIDTH = 2.5
 #: Queries whose exact neighbours are known when the probes are chosen, and the most probes tried for each table.
 MEASURED, MOST_PROBES = 200, 400
@@ -113,29 +116,53 @@ def _buckets(df: DataFrame, tables: int, hashes: int, probes: int) -> DataFrame:
     return df.mapInArrow(run, df.select("*").schema.add("bucket", "long"))
 
 
+def _sections(table: pa.Table) -> tuple[pa.Table, dict[tuple[int, int], tuple[int, int]]]:
+    """The table ordered by bucket and block, and where the rows of each lie."""
+    table = table.sort_by([("bucket", "ascending"), ("block", "ascending")]).combine_chunks()
+    keys = np.stack([table["bucket"].to_numpy(), table["block"].to_numpy().astype(np.int64)])
+    cuts = np.flatnonzero(np.append((np.diff(keys, prepend=keys[:, :1] - 1) != 0).any(axis=0), True))
+    return table, {(a, b): (i, j) for a, b, i, j in zip(*keys[:, cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist())}
+
+
+def _close_pairs(asked: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, member and cosine of at least the ``k`` nearest members of one block for each query."""
+    width = widest(members["vector"].combine_chunks())
+    q, x = (dense(t["vector"].combine_chunks(), width).astype(float) for t in (asked, members))
+    names, ids = asked["id"].to_numpy(), members["id"].to_numpy()
+    size, sizes = np.sqrt((q * q).sum(axis=1)), np.sqrt((x * x).sum(axis=1))
+    close = (q / size[:, None]) @ (x / sizes[:, None]).T
+    close[names[:, None] == ids] = -np.inf
+    least = np.partition(close, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(names), -2.0)
+    row, found = np.nonzero(close >= np.maximum(least, -2)[:, None] - 1e-9)
+    score = np.concatenate([(x[found[i:i + BLOCK]] * q[row[i:i + BLOCK]]).sum(axis=1) for i in range(0, len(row), BLOCK)] or [np.empty(0)])
+    return names[row], ids[found], score / (sizes[found] * size[row])
+
+
+def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best different pairs of each query."""
+    order = np.lexsort((ids, -scores, queries))
+    queries, ids, scores = queries[order], ids[order], scores[order]
+    new = (np.diff(queries, prepend=queries[:1] - 1) != 0) | (np.diff(ids, prepend=ids[:1] - 1) != 0)
+    queries, ids, scores = queries[new], ids[new], scores[new]
+    first = np.searchsorted(queries, queries)
+    kept = np.arange(len(queries)) - first < k
+    return queries[kept], ids[kept], scores[kept]
+
+
 def _nearest_in_group(k: int):
-    """Of each bucket in a group, the ``k`` nearest members of every query that visits it."""
-
-    def run(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        blocks = members.groupby(["bucket", "block"], sort=False).indices
-        vectors, ids = members["vector"].to_numpy(), members["id"].to_numpy()
-        asked, names = queries["vector"].to_numpy(), queries["id"].to_numpy()
-        for key, at in queries.groupby(["bucket", "block"], sort=False).indices.items():
-            if key not in blocks:
-                continue
-            inside = blocks[key]
-            x, q = np.stack(vectors[inside]).astype(float), np.stack(asked[at]).astype(float)
-            sizes, size = np.sqrt((x * x).sum(axis=1)), np.sqrt((q * q).sum(axis=1))
-            close = (q / size[:, None]) @ (x / sizes[:, None]).T
-            close[names[at][:, None] == ids[inside]] = -np.inf
-            least = np.partition(close, -k, axis=1)[:, -k] if len(inside) > k else np.full(len(at), -2.0)
-            for row, near in enumerate(close >= np.maximum(least, -2)[:, None] - 1e-9):
-                found = np.flatnonzero(near)
-                exact = (x[found] * q[row]).sum(axis=1) / (sizes[found] * size[row])
-                best = np.lexsort((ids[inside][found], -exact))[:k]
-                out.append(pd.DataFrame({"query_id": names[at[row]], "vec_id": ids[inside][found[best]], "score": exact[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    """The ``k`` nearest members of every query among the buckets that it visits in a group."""
+
+    def run(queries: pa.Table, members: pa.Table) -> pa.Table:
+        (queries, visited), (members, held) = _sections(queries), _sections(members)
+        best, found, waiting = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), [], 0
+        for key in visited.keys() & held.keys():
+            (a, b), (c, d) = visited[key], held[key]
+            for at in range(a, b, ASKED):
+                found.append(_close_pairs(queries.slice(at, min(b - at, ASKED)), members.slice(c, d - c), k))
+                waiting += len(found[-1][0])
+            if waiting > 1_000_000:
+                best, found, waiting = _best(*map(np.concatenate, zip(best, *found)), k), [], 0
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), _best(*map(np.concatenate, zip(best, *found)), k))))
     return run
 
 
@@ -148,9 +175,9 @@ def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, hashes: i
     members = members.join(large, "bucket", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     visits = _buckets(queries, tables, hashes, probes).join(large, "bucket", "left").withColumn(
         "block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    group = F.pmod(F.xxhash64("bucket", "block"), F.lit(rows * tables // 20_000 + 1)).alias("_group")
+    group = F.pmod(F.xxhash64("bucket", "block"), F.lit(max(GROUPS, rows * tables // 20_000))).alias("_group")
     columns = ["id", "vector", "bucket", "block", group]
-    found = visits.select(*columns).groupBy("_group").cogroup(members.select(*columns).groupBy("_group")).applyInPandas(
+    found = visits.select(*columns).groupBy("_group").cogroup(members.select(*columns).groupBy("_group")).applyInArrow(
         _nearest_in_group(k), "query_id long, vec_id long, score double")
     # A pair found in several tables has one score, so it takes one rank.
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

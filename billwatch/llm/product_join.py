@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billwatch.llm.vectors import dense, widest
 from billwatch.plans.staging import materialize
 from billwatch.sources.tables import read_table
 
@@ -32,22 +33,6 @@ STEP = 4096
 _LARGEST, _NONE = (1 << 63) - 1, -(1 << 63)
 
 
-def dense(vectors: pa.Array, width: int) -> np.ndarray:
-    """The first ``width`` components of each vector; shorter vectors end in zeros."""
-    offsets, values = vectors.offsets.to_numpy().astype(np.int64), vectors.values.to_numpy(zero_copy_only=False)
-    sizes = np.diff(offsets)
-    if len(sizes) and (sizes == width).all():
-        return values[offsets[0]:offsets[-1]].reshape(-1, width)
-    out = np.zeros((len(vectors), width))
-    held = np.arange(width) < sizes[:, None]
-    out[held] = values[(offsets[:-1, None] + np.arange(width))[held]]
-    return out
-
-
-def widest(vectors: pa.Array) -> int:
-    return int(np.diff(vectors.offsets.to_numpy()).max(initial=0))
-
-
 def sizes_of(vectors: pa.Array) -> np.ndarray:
     """Euclidean norms of the whole vectors, rounded up."""
     offsets, values = vectors.offsets.to_numpy(), vectors.values.to_numpy(zero_copy_only=False)[vectors.offsets[0].as_py():]
