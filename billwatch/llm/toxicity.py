@@ -27,6 +27,8 @@ MAX_LABELLED = 10_000
 #: Lengths in bytes of the word beginnings that count besides whole words.
 STEMS = (4, 6)
 FOLDS = 3
+#: Rows whose texts are folded to lower case at once, to bound a task's memory.
+STEP_ROWS = 500
 #: A word in no more texts than this can never have a weight, so it is left out before the fit.
 LEAST_PENALTY = 2.0
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -55,17 +57,19 @@ class Link:
 
 def word_cells(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For chunks of rows: first row, number of rows, and (row, cell) of each word and word beginning."""
-    for words in words_of(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), ASCII_NON_WORD):
-        counts, data = np.diff(words.bounds), _BYTES[words.data]
-        row = np.repeat(np.arange(len(counts)), counts)
-        rows, hashes = [row], [words.hashes]
-        for size in STEMS:
-            longer = words.ends - words.starts > size
-            starts = words.starts[longer]
-            rows.append(row[longer])
-            hashes.append(mix(range_hashes(data, starts, starts + size) + np.uint64(size)))
-        yield (words.first_row, len(counts), np.concatenate(rows),
-               (np.concatenate(hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+    for at in range(0, len(texts), STEP_ROWS):
+        part = pc.utf8_lower(pc.fill_null(texts.slice(at, STEP_ROWS).cast(pa.large_string()), ""))
+        for words in words_of(part, ASCII_NON_WORD):
+            counts, data = np.diff(words.bounds), _BYTES[words.data]
+            row = np.repeat(np.arange(len(counts)), counts)
+            rows, hashes = [row], [words.hashes]
+            for size in STEMS:
+                longer = words.ends - words.starts > size
+                starts = words.starts[longer]
+                rows.append(row[longer])
+                hashes.append(mix(range_hashes(data, starts, starts + size) + np.uint64(size)))
+            yield (at + words.first_row, len(counts), np.concatenate(rows),
+                   (np.concatenate(hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64))
 
 
 def _fit(category: str, rows: np.ndarray, cells: np.ndarray, before: np.ndarray, label: np.ndarray,
@@ -188,16 +192,16 @@ def score(df: DataFrame, chain: list[Link], text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
-            for _, n, rows, cells in word_cells(batch.column(len(names))):
+            for _, n, rows, cells in word_cells(batch.column(names.index(text))):
                 odds = np.zeros((n, 0))
                 for link in chain:
                     odds = np.column_stack([odds, link.log_odds(rows, cells, odds)])
                 scores.append(1 / (1 + np.exp(-odds)))
             found = np.concatenate(scores) if scores else np.zeros((0, len(chain)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(c) for c in found.T]], names=[*names, *added])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c) for c in found.T]], names=[*names, *added])
 
-    given = df.select(*[f"`{c}`" for c in names], F.col(f"`{text}`").cast("string").alias("_text"))
-    schema = given.drop("_text").schema
+    given = df.select(*[f"`{c}`" for c in names])
+    schema = df.select(*[f"`{c}`" for c in names]).schema
     for name in added:
         schema = schema.add(name, "double")
     return given.mapInArrow(run, schema)
