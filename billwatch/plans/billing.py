@@ -23,6 +23,7 @@ from billwatch.operators.baseline import (
 )
 from billwatch.operators.counting import count_if, label_counters, reject_counters
 from billwatch.operators.scoring import DEFAULT_THRESHOLD, is_flagged, score_rows, z_score
+from billwatch.operators.trimming import trimmed_baseline
 from billwatch.plans.jobs import (
     LABELED_COLUMNS,
     anomaly_pipeline,
@@ -287,62 +288,9 @@ def baseline_drift_month_over_month(spark: SparkSession, tables: str) -> DataFra
 
 def iterative_trimmed_baseline(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD,
                                max_rounds: int = 20) -> DataFrame:
-    """Refit the baseline without the lines it flags until no line is removed.
-
-    Lines are never rewritten between rounds.  Whether a line is still kept
-    depends only on its amount and the statistics its group had in every
-    earlier round, so each group carries a short history (one mean and
-    deviation per round, at most ``max_rounds``).  A group that removed
-    nothing in a round never changes again and is frozen.  The valid lines
-    are stored once, partitioned by region, and each round joins only the
-    active groups' history: dynamic partition pruning skips the regions
-    whose months have all converged, and the broadcast join drops the lines
-    of frozen months right after the scan.
-    """
-    folder = run_folder(spark, "trimmed-baseline")
-    keys = ["region", "year_month"]
+    """Refit the baseline without the lines it flags until no line is removed."""
     valid = valid_billing(billing_lines(spark, tables)).select("region", "year_month", "amount")
-    valid.write.mode("overwrite").partitionBy("region").parquet(f"{folder}/lines")
-    # The schema is given so partition values are read back as text, never inferred as numbers or dates.
-    lines = spark.read.schema("amount DOUBLE, region STRING, year_month STRING").parquet(f"{folder}/lines")
-
-    def keeps(stats):
-        z = z_score(F.col("amount"), stats["mean"], stats["std_dev"])
-        return ~is_flagged(z, stats["std_dev"], threshold) | (stats["std_dev"] == 0)
-
-    first = fit_baseline(lines, with_count=True)
-    history = materialize(spark, first.select(*keys, F.array(F.struct("mean", "std_dev")).alias("hist"),
-                                              F.col("n").alias("n_kept"), F.lit(1).alias("active")),
-                          "history", path=f"{folder}/history-1")
-    rounds = 1
-    while True:
-        active = history.where(F.col("active") == 1)
-        # Kept before this round: passes every earlier round; kept now: passes this one too.
-        joined = lines.join(active.select(*keys, "hist"), keys)
-        kept_before = F.forall(F.slice("hist", 1, F.size("hist") - 1), keeps)
-        kept_now = F.forall("hist", keeps)
-        step = joined.groupBy(*keys).agg(
-            F.first("hist").alias("hist"),
-            F.round(F.avg(F.when(kept_now, F.col("amount"))), 6).alias("mean"),
-            F.round(F.stddev_pop(F.when(kept_now, F.col("amount"))), 6).alias("std_dev"),
-            count_if(kept_now).alias("n_kept"),
-            count_if(kept_before & ~kept_now).alias("removed"))
-        observation = Observation(f"trim-round-{rounds}")
-        step = step.observe(observation, F.coalesce(F.sum("removed"), F.lit(0)).alias("removed"))
-        updated = step.select(*keys, F.concat("hist", F.array(F.struct("mean", "std_dev"))).alias("hist"),
-                              "n_kept", (F.col("removed") > 0).cast("int").alias("active"))
-        frozen = history.where(F.col("active") == 0)
-        history = materialize(spark, updated.unionByName(frozen), "history",
-                              path=f"{folder}/history-{rounds + 1}")
-        removed = observation.get["removed"]
-        if removed == 0 or rounds >= max_rounds:
-            break
-        rounds += 1
-    # The last entry is the fit of the lines kept after the group's last round;
-    # for a group frozen early these are also its final statistics.
-    final = history.select(*keys, F.element_at("hist", -1).alias("s"), "n_kept") \
-        .select(*keys, "s.mean", "s.std_dev", "n_kept")
-    return final.withColumn("rounds", F.lit(rounds))
+    return trimmed_baseline(spark, valid, ["region", "year_month"], "amount", threshold, max_rounds)
 
 
 # --- hospital baseline ---------------------------------------------------------------------
