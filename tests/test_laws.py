@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from billwatch.operators.quantiles import exact_median
 from billwatch.plans import billing, reports
 from billwatch.sources.lines import valid_billing
 
@@ -81,12 +82,21 @@ def test_approximate_distinct_hospitals(spark, data_dir):
 def test_median_bracket_is_exact_on_many_ties(spark):
     rows = [("a", float(v)) for v in [5] * 5000 + list(range(3000))] + [("b", 1.0), ("b", 2.0)]
     df = spark.createDataFrame(rows, "k string, amount double")
-    from billwatch.operators.quantiles import exact_median
     got = {r.k: r.median for r in exact_median(spark, df, ["k"], "amount").collect()}
     assert got["b"] == 1.5
     assert got["a"] == float(np.median([5] * 5000 + list(range(3000))))
 
 
+@pytest.mark.parametrize("around", [0.0, 0.4995, 0.97])
+def test_a_wrong_first_bracket_still_gives_the_true_median(spark, around):
+    r = np.random.default_rng(1)
+    groups = {"wide": r.lognormal(3, 2, 5001), "ties": r.integers(0, 7, 3000).astype(float), "two": np.array([1.0, 2.0]),
+              "gap": np.repeat([10.0, 90.0], 500), "one": np.array([4.0])}
+    df = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values], "k string, amount double")
+    got = {r.k: (r.n, r.median) for r in exact_median(spark, df, ["k"], "amount", accuracy=1000, around=around).collect()}
+    assert got == {k: (len(v), float(np.median(v))) for k, v in groups.items()}
+
+
 def test_kept_rows_law_between_label_and_missing(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     labeled = billing.label_billing_stored_baseline(spark, tables).select("line_id")
