@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwatch.operators.baseline import REGION_MONTH
+from billwatch.operators.skew import salted_join
 
 DEFAULT_THRESHOLD = 2.0
 
@@ -28,7 +29,7 @@ def is_flagged(z: Column, std_dev: Column, threshold: float = DEFAULT_THRESHOLD)
 
 def score_rows(rows: DataFrame, baseline: DataFrame, keys: Sequence[str] = REGION_MONTH,
                value: str = "amount", threshold: float = DEFAULT_THRESHOLD,
-               how: str = "inner") -> DataFrame:
+               how: str = "inner", spread: bool = False) -> DataFrame:
     """Join rows to their group's baseline and add ``z_score`` and ``is_anomaly``.
 
     The baseline is one row per key.  No join strategy is forced: Spark
@@ -37,11 +38,13 @@ def score_rows(rows: DataFrame, baseline: DataFrame, keys: Sequence[str] = REGIO
     first so its real size is known) and otherwise falls back to a shuffle
     join, where adaptive execution splits skewed keys.  Also adds
     ``std_dev_zero``, true for rows flagged only because the deviation is 0.
-    With ``how='left'`` rows without a baseline are kept with NULL scores.
+    With ``how='left'`` rows without a baseline are kept with NULL scores.  With
+    ``spread`` a key with a large share of the rows is dealt over several tasks
+    whatever follows the join, at the cost of counting the rows first.
     """
     b = baseline.select(*keys, F.col("mean").alias("_mean"), F.col("std_dev").alias("_std"),
                         F.lit(True).alias("_has_baseline"))
-    joined = rows.join(b, list(keys), how)
+    joined = salted_join(rows, b, keys, how) if spread else rows.join(b, list(keys), how)
     z = z_score(F.col(value), F.col("_mean"), F.col("_std"))
     return joined.select(
         *rows.columns,

@@ -29,13 +29,14 @@ from billwatch.plans.jobs import (
     anomaly_pipeline,
     classify_slim,
     count_job,
+    count_paths,
     fit_job,
     label_job,
     write_counters,
 )
 from billwatch.plans.staging import materialize
 from billwatch.session import run_folder
-from billwatch.sinks.text import read_quarantine, write_baseline_text, write_quarantine
+from billwatch.sinks.text import is_complete, read_quarantine, write_baseline_text, write_counts_text, write_quarantine
 from billwatch.sources.lines import (
     classify_billing_lines,
     load_stored_baseline as load_baseline_lines,
@@ -201,10 +202,10 @@ def label_new_files_since(spark: SparkSession, tables: str, since: str = "2024-0
                           until: str | None = None, out: str | None = None) -> DataFrame:
     """Label only files uploaded in ``[since, until)`` and add them to the labeled output.
 
-    Each run appends its lines and, once they are written, a record of its period.
-    In the output (see :func:`labeled_so_far`) the latest run that covers an upload
-    time counts, so periods may overlap, and a rerun replaces its period even
-    when it finds no lines.  Earlier runs' files are never rewritten.
+    Each run appends its lines and, once they are written, a list of disjoint periods with
+    the run that counts for each: the earlier list, cut where this run's period lies, and that
+    period.  So periods may overlap, and a rerun replaces its period even when
+    it finds no lines.  Earlier runs' files are never rewritten.
     """
     target = out or run_folder(spark, "labeled-by-period")
     period = [F.to_timestamp_ntz(F.lit(since)), F.to_timestamp_ntz(F.lit(until or "9999-12-31 00:00:00"))]
@@ -213,17 +214,28 @@ def label_new_files_since(spark: SparkSession, tables: str, since: str = "2024-0
     scored = score_rows(lines, stored_baseline(spark, tables))
     run = time.time_ns()
     scored.select(*LABELED_COLUMNS, "ingested_at").write.parquet(f"{target}/lines/run={run}")
-    spark.range(1).select(period[0].alias("since"), period[1].alias("until")).write.parquet(f"{target}/runs/run={run}")
+    periods = spark.range(1).select(period[0].alias("since"), period[1].alias("until"), F.lit(run).alias("run"))
+    if is_complete(spark, f"{target}/periods"):
+        earlier = current_periods(spark, target)
+        before = earlier.withColumn("until", F.least("until", period[0]))
+        after = earlier.withColumn("since", F.greatest("since", period[1]))
+        periods = before.union(after).where("since < until").union(periods)
+    periods.withColumn("version", F.lit(run)).write.mode("append").partitionBy("version").parquet(f"{target}/periods")
     return labeled_so_far(spark, target).where(arrived).select(*LABELED_COLUMNS)
 
 
+def current_periods(spark: SparkSession, out: str) -> DataFrame:
+    """Disjoint upload periods ``since`` to ``until`` (exclusive) with the ``run`` whose lines count."""
+    periods = spark.read.schema("since TIMESTAMP_NTZ, until TIMESTAMP_NTZ, run BIGINT, version BIGINT").parquet(f"{out}/periods")
+    return periods.where(F.col("version") == periods.agg(F.max("version")).first()[0]).drop("version")
+
+
 def labeled_so_far(spark: SparkSession, out: str) -> DataFrame:
     """All lines labeled by finished runs of :func:`label_new_files_since`, each upload by its latest run."""
-    runs = spark.read.schema("since TIMESTAMP_NTZ, until TIMESTAMP_NTZ, run BIGINT").parquet(f"{out}/runs")
     lines = spark.read.schema(LABELED_SCHEMA).parquet(f"{out}/lines")
-    later = runs.withColumnRenamed("run", "later")
-    replaced = (F.col("later") > F.col("run")) & (F.col("ingested_at") >= F.col("since")) & (F.col("ingested_at") < F.col("until"))
-    return lines.join(runs.select("run"), "run", "left_semi").join(later, replaced, "left_anti")
+    periods = current_periods(spark, out).withColumnRenamed("run", "counts")
+    return lines.join(periods, (F.col("run") == F.col("counts")) & (F.col("ingested_at") >= F.col("since"))
+                      & (F.col("ingested_at") < F.col("until")), "left_semi")
 
 
 def fit_history_label_new_run(spark: SparkSession, tables: str, cutoff: str = "2023-01-01 00:00:00",
@@ -238,21 +250,30 @@ def fit_history_label_new_run(spark: SparkSession, tables: str, cutoff: str = "2
 
 def fit_and_label(spark: SparkSession, history: DataFrame, new: DataFrame, out: str,
                   baseline: DataFrame | None = None) -> DataFrame:
-    """Fit a baseline on ``history``, label ``new`` lines against it, and count both inputs' rejects.
+    """Fit a baseline on ``history``, label ``new`` lines against it (or the one supplied), and count anomalies.
 
-    Writes the jobs' usual outputs below ``out`` and returns, for each region with
-    valid new lines, how many there are, how many have no baseline, and how many are flagged.
+    Writes the outputs of the fit, label and count jobs below ``out``, the rejected lines and the
+    counters of both inputs among them; the fit's are written with a supplied baseline, too.  Returns, for
+    each region with valid new lines, how many there are, how many have no baseline, and how many are flagged.
     """
-    if baseline is None:
-        baseline = fit_job(spark, history, out).table
+    if baseline is not None:
+        # Stored first, since it may be an earlier run's output in this very folder.
+        baseline = materialize(spark, baseline, "supplied-baseline")
+    fitted = fit_job(spark, history, out).table
+    baseline = fitted if baseline is None else baseline
     classified = materialize(spark, classify_slim(new), "new-lines", path=f"{out}/new_lines")
     write_quarantine(classified.where("reason is not null"), f"{out}/new_quarantine")
     label_job(spark, new, baseline, out, classified=classified)
     scored = score_rows(classified.where("reason is null"), baseline, how="left")
-    counts = scored.groupBy("region").agg(
+    paths = count_paths(out)
+    counts = materialize(spark, scored.groupBy("region").agg(
         F.count("*").alias("valid_lines"), F.count_if(~F.col("has_baseline")).alias("no_baseline"),
-        F.count_if(F.col("has_baseline") & F.col("is_anomaly")).alias("anomaly_count"))
-    return materialize(spark, counts, "counts", path=f"{out}/counts_table")
+        F.count_if(F.col("has_baseline") & F.col("is_anomaly")).alias("anomaly_count")), "counts", path=paths["counts_table"])
+    write_counts_text(counts.where("anomaly_count > 0").select("region", "anomaly_count"), paths["counts"])
+    total = counts.agg(F.sum(F.col("valid_lines") - F.col("no_baseline")), F.sum("anomaly_count")).first()
+    # Labeled lines that were never text cannot be malformed.
+    write_counters(spark, {"total_lines": total[0] or 0, "malformed_line": 0, "counted": total[1] or 0}, paths["counters"])
+    return counts
 
 
 def label_against_previous_month_baseline(spark: SparkSession, tables: str) -> DataFrame:

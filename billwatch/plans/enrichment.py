@@ -190,11 +190,8 @@ def enrich_then_detect_admissions(spark: SparkSession, tables: str, seed: int =
         "record_id", "region", F.substring(date, 1, 7).alias("year_month"),
         F.col("billing_amount").alias("amount"),
         (F.col("billing_amount").isNotNull() & (F.length(date) >= 7)).alias("_valid"))
-    observation = Observation("enrich-detect")
-    observed = rows.observe(observation, count_if(~F.col("_valid")).alias("rejected"))
-    baseline = materialize(spark, fit_baseline(observed.where(F.col("_valid"))), "baseline",
-                           path=f"{out}/baseline")
-    rejected = int(observation.get["rejected"])
+    baseline = materialize(spark, fit_baseline(rows.where(F.col("_valid"))), "baseline", path=f"{out}/baseline")
+    rejected = rows.where(~F.col("_valid")).count()
     valid = rows.where(F.col("_valid")).drop("_valid")
     labeled = materialize(spark, score_rows(valid, baseline).select(
         "record_id", "region", "year_month", "amount", "z_score", "is_anomaly"), "labeled",

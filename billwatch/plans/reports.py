@@ -15,6 +15,7 @@ from billwatch.functions.numbers import round_half_away
 from billwatch.operators.baseline import fit_baseline
 from billwatch.operators.counting import count_flags, count_if, reject_counters
 from billwatch.operators.quantiles import approx_quantiles, competition_rank, exact_median
+from billwatch.operators.resampling import mean_bands
 from billwatch.operators.scoring import DEFAULT_THRESHOLD, score_rows, z_score
 from billwatch.plans.staging import materialize
 from billwatch.sources.lines import classify_billing_lines, valid_billing
@@ -48,6 +49,12 @@ def monthly_region_trend(spark: SparkSession, tables: str) -> DataFrame:
                     F.when(F.col("std_amount").isNotNull(), F.col("mean_amount") + half).alias("band_high"))
 
 
+def resampled_trend_band(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
+    """Mean amount per region and month with the 95% band of 1000 resamples, which a few huge bills do not distort."""
+    bands = mean_bands(spark, _valid(spark, tables), ["region", "year_month"], "amount", "line_id", seed=seed)
+    return bands.withColumnRenamed("mean", "mean_amount")
+
+
 def zscore_series(spark: SparkSession, tables: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One point per scored line with the threshold lines, the data behind the score chart."""
     s = labeled_fitted(spark, tables, threshold)

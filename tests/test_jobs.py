@@ -10,10 +10,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from billwatch.__main__ import main
+from billwatch.plans import jobs
+from billwatch.plans.billing import fit_and_label, fit_history_label_new_run
 from billwatch.plans.jobs import anomaly_pipeline, begin_run, count_job, finish_stage, fit_job, label_job
 from billwatch.sinks.text import is_complete, read_quarantine
-from billwatch.sources.lines import classify_billing_lines, load_stored_baseline
-from billwatch.sources.tables import read_text_lines
+from billwatch.sources.lines import classify_billing_lines, load_stored_baseline, valid_billing
+from billwatch.sources.tables import read_text_lines, scan_csv
 
 BILLING = """c0,c1,c2,c3,c4,Date,c6,Hospital,c8,Amount,c10,c11,c12,c13,c14,Hospital_cleaned,Region
 ,,,,,2024-01-01,,,,2,,,,,,,North
@@ -197,3 +200,35 @@ def test_baseline_text_round_trip_with_quotes_and_nonfinite(spark, scratch):
     back = load_stored_baseline(read_text_lines(spark, f"{scratch}/text"))
     key = lambda df: sorted((r.region, r.year_month, repr(r.mean), repr(r.std_dev)) for r in df.collect())
     assert key(back) == key(baseline)
+
+
+def test_command_with_two_inputs_writes_every_output(spark, data_dir, scratch, capsys):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/billing_lines.parquet")
+    old = F.col("ingested_at") < "2023-01-01"
+    for name, part in (("old", lines.where(old)), ("new", lines.where(~old))):
+        part.select("line").write.option("lineSep", "\n").text(f"{scratch}/{name}")
+    expected = {r.region: r for r in fit_history_label_new_run(spark, f"{data_dir}/sf0.001").collect()}
+    assert main([f"{scratch}/old", f"{scratch}/out", "--new", f"{scratch}/new"]) == 0
+    printed = dict(row.split("\t") for row in capsys.readouterr().out.splitlines() if "\t" in row)
+    assert printed == {k: str(r.anomaly_count) for k, r in expected.items() if r.anomaly_count}
+    valid = sum(r.valid_lines - r.no_baseline for r in expected.values())
+    out = f"{scratch}/out"
+    counters = jobs.read_counters(spark, out)
+    assert counters["count"] == {"total_lines": valid, "malformed_line": 0, "counted": sum(map(int, printed.values()))}
+    assert counters["fit"]["total_lines"] == lines.where(old).count()
+    rejects = [spark.read.parquet(f"{out}/{q}").count() for q in ("quarantine", "new_quarantine")]
+    assert sum(rejects) == lines.count() - valid_billing(lines).count() and min(rejects) > 0
+    assert spark.read.text(f"{out}/labeled").count() == valid and spark.read.text(f"{out}/counts").count() == len(printed)
+    stored = spark.read.parquet(f"{out}/baseline_table").limit(1)
+    counts = fit_and_label(spark, lines.where(old), lines.where(~old), out, stored)
+    assert counts.agg(F.sum("no_baseline")).first()[0] > 0
+    assert spark.read.parquet(f"{out}/quarantine").count() == rejects[0]
+
+
+def test_enrich_command_reads_and_writes_csv(spark, scratch, capsys):
+    """Admissions made up for the test."""
+    spark.createDataFrame([("007", " general  HOSPITAL"), ("8", None)], "record string, hospital string").write.option("header", True).csv(f"{scratch}/raw")
+    spark.createDataFrame([(1, "North", 10)], "position int, region string, population long").write.option("header", True).csv(f"{scratch}/weights")
+    assert main([f"{scratch}/raw", f"{scratch}/out", "--enrich", f"{scratch}/weights"]) == 0
+    rows = {r.record: r.region for r in scan_csv(spark, capsys.readouterr().out.strip().splitlines()[-1], infer=False).collect()}
+    assert rows == {"007": "North", "8": "Unknown"}

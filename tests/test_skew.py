@@ -6,8 +6,10 @@ The billing lines are made up for the test.
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from billwatch.operators import skew
 from billwatch.operators.baseline import fit_baseline
 from billwatch.operators.quantiles import exact_median
 from billwatch.operators.scoring import score_rows
@@ -67,3 +69,27 @@ def test_repeated_text_collapses_before_the_shuffle(spark, data_dir):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert counts.where(F.col("line").endswith(",H0,Hot")).first().n >= 4500
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_hospital_is_spread_over_tasks_without_broadcasts(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_ROWS", 500)
+    rows = spark.range(20_000).selectExpr("id as line_id", "if(id % 2 = 0, 'Hot', concat('H', id % 4000)) as hospital",
+                                          "if(id % 7 = 0, null, '2024-01') as year_month", "double(id % 100) as amount")
+    baseline = rows.groupBy("hospital", "year_month").agg(F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("std_dev")).where(
+        "hospital <> 'H1'")
+    keys = ["hospital", "year_month"]
+    # Small partitions stay apart, as large ones would.
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in off}
+    for k, v in off.items():
+        spark.conf.set(k, v)
+    try:
+        spread = score_rows(rows, baseline, keys=keys, how=how, spread=True)
+        tasks = spread.where("hospital = 'Hot' and year_month is not null").select(F.spark_partition_id()).distinct().count()
+        plain = score_rows(rows, baseline, keys=keys, how=how)
+        assert spread.count() == plain.count() and spread.exceptAll(plain).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 2
