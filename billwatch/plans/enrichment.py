@@ -24,10 +24,12 @@ from billwatch.operators.enrich import (
     entities_of,
     name_spellings,
     quota_ranges,
+    reassign,
     seeded_rank,
     standardize_name,
 )
 from billwatch.operators.scoring import score_rows
+from billwatch.plans.jobs import write_counters
 from billwatch.plans.staging import materialize
 from billwatch.session import run_folder
 from billwatch.sinks.text import write_counts_text, write_enriched_csv, write_table
@@ -79,8 +81,11 @@ class Assignment:
 
 
 def plan_assignment(spark: SparkSession, table: DataFrame, weights: DataFrame,
-                    seed: int = DEFAULT_SEED, folder: str | None = None) -> Assignment:
-    """Clean the names, count entities, apportion quotas and assign every entity a region."""
+                    seed: int = DEFAULT_SEED, folder: str | None = None, earlier: DataFrame | None = None) -> Assignment:
+    """Clean the names, count entities, apportion quotas and assign every entity a region.
+
+    With an ``earlier`` mapping, hospitals keep their region as far as the quotas allow.
+    """
     folder = folder or run_folder(spark, "assignment")
     spellings = materialize(spark, name_spellings(table), "spellings", path=f"{folder}/spellings")
     entities = entities_of(spellings)
@@ -88,7 +93,8 @@ def plan_assignment(spark: SparkSession, table: DataFrame, weights: DataFrame,
     quotas = apportion(weights, n)
     ranges = quota_ranges(quotas)
     ranked = seeded_rank(entities, seed=seed)
-    mapping = materialize(spark, assign_by_rank(ranked, ranges), "mapping", path=f"{folder}/mapping")
+    assigned = assign_by_rank(ranked, ranges) if earlier is None else reassign(entities, earlier, quotas, seed=seed)
+    mapping = materialize(spark, assigned, "mapping", path=f"{folder}/mapping")
     return Assignment(spellings, n, quotas, ranges, ranked, mapping)
 
 
@@ -120,21 +126,22 @@ class EnrichResult:
     table: DataFrame
     unmapped_rows: int
     path: str
+    hospitals: DataFrame     # hospital_cleaned, region, rows
 
 
 def enrich_job(spark: SparkSession, table: DataFrame, weights: DataFrame, out: str,
-               seed: int = DEFAULT_SEED, col: str = "hospital") -> EnrichResult:
+               seed: int = DEFAULT_SEED, col: str = "hospital", earlier: DataFrame | None = None) -> EnrichResult:
     """Enrich raw records with ``hospital_cleaned`` and ``region`` and write them as CSV.
 
     Fails before any work when the name column is missing or the input is
-    empty.  Writes the enriched table (CSV with a header, all columns) and
+    empty.  Hospitals of an ``earlier`` run keep their region as far as the quotas allow.  Writes the enriched table (CSV with a header, all columns) and
     reports the rows left without a region.
     """
     if col not in table.columns:
         raise ValueError(f"input has no {col!r} column")
     if table.isEmpty():
         raise ValueError("input is empty")
-    plan = plan_assignment(spark, table, weights, seed, folder=f"{out}/work")
+    plan = plan_assignment(spark, table, weights, seed, folder=f"{out}/work", earlier=earlier)
     spelling_map = materialize(
         spark, plan.spellings.join(plan.mapping, "hospital_cleaned").select(col, "hospital_cleaned", "region"),
         "spelling-map", path=f"{out}/work/spelling_map")
@@ -144,7 +151,8 @@ def enrich_job(spark: SparkSession, table: DataFrame, weights: DataFrame, out: s
                 f"{out}/enriched_table")
     result = spark.read.parquet(f"{out}/enriched_table")
     write_enriched_csv(result, f"{out}/enriched_csv")
-    return EnrichResult(result, int(observation.get["unmapped"]), f"{out}/enriched_csv")
+    rows = plan.spellings.groupBy("hospital_cleaned").agg(F.sum("rows").alias("rows"))
+    return EnrichResult(result, int(observation.get["unmapped"]), f"{out}/enriched_csv", plan.mapping.join(rows, "hospital_cleaned"))
 
 
 def enrich_admission_regions(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -153,6 +161,28 @@ def enrich_admission_regions(spark: SparkSession, tables: str, seed: int = DEFAU
     return enrich_job(spark, admissions(spark, tables), health_regions(spark, tables), out, seed).table
 
 
+def enrich_arriving_admissions(spark: SparkSession, tables: str, cutoff: str = "2024-01-01 00:00:00", seed: int = DEFAULT_SEED,
+                               weights: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Each hospital's region before and after new admissions arrive; few move, and quotas stay exact.
+
+    Enriches the rows that arrived before ``cutoff`` and then all rows, the latter by new
+    ``weights`` if given.  Known hospitals keep their region as far as the new quotas allow.  Writes both
+    enriched tables and how many hospitals were added and moved.
+    """
+    target, table, regions = out or run_folder(spark, "arriving"), admissions(spark, tables), health_regions(spark, tables)
+    old = table.where(F.col("ingested_at") < F.to_timestamp_ntz(F.lit(cutoff)))
+    if old.isEmpty():
+        earlier = spark.createDataFrame([], "hospital_cleaned string, region string")
+    else:
+        earlier = enrich_job(spark, old, regions, f"{target}/earlier", seed).hospitals.select("hospital_cleaned", "region")
+    now = enrich_job(spark, table, regions if weights is None else weights, f"{target}/now", seed, earlier=earlier).hospitals
+    result = materialize(spark, now.join(earlier.withColumnRenamed("region", "old_region"), "hospital_cleaned", "left").select(
+        "hospital_cleaned", "old_region", "region", "rows"), "hospitals", path=f"{target}/hospitals")
+    changes = result.agg(count_if(F.col("old_region").isNull()), count_if(F.col("old_region") != F.col("region"))).first()
+    write_counters(spark, {"added": changes[0], "moved": changes[1]}, f"{target}/hospital_counters")
+    return result
+
+
 def enrich_csv(spark: SparkSession, source: str, weights: DataFrame, out: str, seed: int = DEFAULT_SEED) -> EnrichResult:
     """Enrich a CSV file or a folder of them; ``out`` receives the enriched CSV and its work tables.
 

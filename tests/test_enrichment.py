@@ -107,3 +107,23 @@ def test_column_profile_matches_arrow(spark, data_dir):
     for name, dtype in raw.dtypes:
         column = arrow.column(name)
         assert got[name] == (dtype, len(column) - column.null_count, arrow.num_rows), name
+
+
+@pytest.mark.parametrize("change", ["new rows", "new figures", "nothing"])
+def test_arriving_admissions_move_as_few_hospitals_as_possible(spark, data_dir, change):
+    tables = f"{data_dir}/sf0.001"
+    weights = enrichment.health_regions(spark, tables)
+    cutoff = "2099-01-01 00:00:00" if change == "nothing" else "2023-01-01 00:00:00"
+    if change == "new figures":
+        weights = weights.withColumn("population", F.when(F.col("position") < 5, F.col("population") * 3).otherwise(F.col("population")))
+    found = enrichment.enrich_arriving_admissions(spark, tables, cutoff, weights=weights).toPandas()
+    entities = enrichment.distinct_clean_hospitals(spark, tables).first().entity_count
+    assert len(found) == entities == found.hospital_cleaned.nunique()
+    quota, old = ({r.region: r.quota for r in apportion(w, n).collect()} for w, n in (
+        (weights, entities), (enrichment.health_regions(spark, tables), int(found.old_region.notna().sum()))))
+    before = found.old_region.value_counts().to_dict()
+    assert found.region.value_counts().to_dict() == {k: v for k, v in quota.items() if v}
+    assert before == {k: v for k, v in old.items() if v}
+    moved = (found.old_region.notna() & (found.old_region != found.region)).sum()
+    assert moved == sum(max(n - quota[region], 0) for region, n in before.items()) and (moved == 0 or change != "nothing")
+    assert found["rows"].sum() == enrichment.admissions(spark, tables).where("hospital is not null").count()
