@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billwatch.llm.rows import KEYS, with_row_key
+from billwatch.llm.rows import KEYS, keeps_columns, with_row_key
 from billwatch.llm.words import ASCII_NON_WORD, mix, powers, sequence_hashes, words_of
 from billwatch.plans.staging import materialize
 from billwatch.sources.tables import read_table
@@ -162,6 +162,7 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     return both.mapInArrow(tile, schema).where(F.col("coverage") >= coverage)
 
 
+@keeps_columns("id", "text")
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", match: int = 8,
                       coverage: float = 0.5) -> DataFrame:
     """The rows of ``df`` that hold no benchmark item; rows without a text stay."""

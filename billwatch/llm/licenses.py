@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwatch.llm.rows import keeps_columns
 from billwatch.plans.staging import materialize
 
 #: Short notices and the first words of license texts, as their authors publish them.
@@ -70,6 +71,7 @@ def notice_licenses(notices: DataFrame, templates: DataFrame, least: float = 0.6
         F.col("score") >= least)
 
 
+@keeps_columns("path", "text")
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", templates: DataFrame | None = None,
                   least: float = 0.6) -> DataFrame:
     """Add ``license``, its ``score``, its ``origin`` and ``license_dir`` to every file; the text is left out.

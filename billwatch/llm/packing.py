@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from billwatch.llm.rows import keeps_columns
 from billwatch.plans.staging import materialize
 from billwatch.sources.tables import read_table
 
@@ -45,7 +46,6 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -162,6 +162,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, max_documents: int | None = No
     return stored.withColumn("_group", F.monotonically_increasing_id() % groups).groupBy("_group").applyInPandas(run, schema)
 
 
+@keeps_columns(fixed=["text"])
 def pack_documents(df: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Cut and pack the texts of ``df`` into sequences of 2048 tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

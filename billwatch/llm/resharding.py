@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billwatch.llm.rows import KEYS, with_row_key
+from billwatch.llm.rows import KEYS, keeps_columns, with_row_key
 from billwatch.session import run_folder
 from billwatch.sources.tables import read_table
 
@@ -89,6 +89,7 @@ def plan_transfers(blocks: pd.DataFrame, capacities: Sequence[float]) -> pd.Data
     return plan.assign(slot=by_shard["rows"].cumsum() - plan["rows"], file=by_shard["bytes"].cumsum() // FILE_BYTES)
 
 
+@keeps_columns("old", "text")
 def reshard(df: DataFrame, old: str, capacities: Sequence[float], path: str, text: str = "text") -> DataFrame:
     """Place all rows in ``len(capacities)`` shards and write the changed ones below ``path``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwatch.llm.components import connected_components
-from billwatch.llm.rows import KEYS, with_row_key
+from billwatch.llm.rows import KEYS, keeps_columns, with_row_key
 from billwatch.plans.staging import materialize
 from billwatch.sources.tables import read_table
 
@@ -208,6 +208,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
             "fingerprint", F.explode(finer[F.col("mask")]).alias("mask")).distinct(), "buckets")
 
 
+@keeps_columns("id", "text")
 def near_duplicate_groups(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 3,
                           max_distance: int = 2) -> DataFrame:
     """Fingerprint every row and give it its group of near duplicates.
@@ -229,6 +230,7 @@ def near_duplicate_groups(df: DataFrame, id: str = "doc_id", text: str = "text",
     return rows.join(named, "fingerprint").select(*[f"`{c}`" for c in rows.columns], "component_id", "component")
 
 
+@keeps_columns("id", "text")
 def keep_one_of_each(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 3,
                      max_distance: int = 2) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id.

@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwatch.llm.rows import KEYS, with_row_key
+from billwatch.llm.rows import KEYS, keeps_columns, with_row_key
 from billwatch.llm.words import Words, range_hashes, sequence_hashes, words_of
 from billwatch.plans.staging import materialize
 from billwatch.sources.tables import read_table
@@ -154,6 +154,7 @@ def repeated_windows(keyed: DataFrame, text: str, window: int) -> DataFrame:
         F.collect_set(F.struct("start", "mask")).alias("found"))
 
 
+@keeps_columns("text")
 def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = 35) -> DataFrame:
     """Replace each text by its kept words joined by one space; add ``n_words`` and ``n_removed``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from billwatch.llm.rows import keeps_columns
 from billwatch.llm.words import ASCII_NON_WORD, mix, range_hashes, words_of
 from billwatch.sources.tables import read_table
 
@@ -207,6 +208,7 @@ def score(df: DataFrame, chain: list[Link], text: str = "text") -> DataFrame:
     return given.mapInArrow(run, schema)
 
 
+@keeps_columns("text", fixed=["doc_id"])
 def drop_toxic(df: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"), text: str = "text",
                threshold: float = 0.5) -> DataFrame:
     """The rows of ``df`` whose probability of the last category is below ``threshold``.

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from billwatch.llm import contamination, licenses, packing, personal_data, simhash, substrings, toxicity
+from billwatch.llm import contamination, licenses, packing, personal_data, resharding, simhash, substrings, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, _key1 string"
 RANDOM = random.Random(5)
@@ -70,8 +70,8 @@ def test_links_equal_brute_force_even_in_a_crowded_bucket(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays(odd, odd_texts, empty):
-    kept = simhash.keep_one_of_each(odd.drop("_key1"))
-    assert kept.columns == ["doc_id", "text", "lang"]
+    kept = simhash.keep_one_of_each(odd)
+    assert kept.columns == odd.columns
     ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == len(set(ids)) and 0 in ids and 5 in ids and not {1, 2, 4, 6, 7, None} & set(ids)
     assert simhash.near_duplicate_groups(empty).count() == 0
@@ -203,3 +203,18 @@ def test_nearest_license_file_counts(spark, empty):
                      "a/b/LICENSE.txt": ("CC-BY-NC-4.0", "own", None), "a/y.py": ("Apache-2.0", "own", None),
                      "z/x.py": none, None: none, "top": none}
     assert licenses.scan_licenses(empty.selectExpr("lang as path", "text")).count() == 0
+
+
+def test_extra_columns_keep_their_names_and_values(spark, scratch):
+    names = ["notice", "_dir", "_text", "found", "_key1", "_group", "component", "_file", "_old", "_block", "n", "a.b", "p_toxic"]
+    df = spark.createDataFrame([(i, sentence(30), 0, f"a/{i}", *names) for i in range(4)], ["doc_id", "text", "old", "path", *names])
+    item = spark.createDataFrame([(1, sentence(30))], "item_id long, text string")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(4)], "doc_id long, quality int, toxic int")
+    results = [licenses.scan_licenses(df), substrings.remove_repeated_passages(df), packing.pack_documents(df), simhash.keep_one_of_each(df),
+               simhash.near_duplicate_groups(df), contamination.drop_contaminated(df, item), personal_data.redact(df),
+               toxicity.drop_toxic(df, labels, threshold=1.1), resharding.reshard(df, "old", [1.0] * 2, scratch + "/shards")]
+    for i, result in enumerate(results):
+        rows = result.collect()
+        assert len(rows) == 4
+        kept = [n for n in names if not (i == 4 and n == "component")]
+        assert all([r[n] for n in kept] == kept for r in rows), result.columns
