@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from struct import pack as pack_integers
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from billwatch.sources.tables import read_table
 #: Pieces packed together in one task.  Each such group leaves about one sequence part empty.
 GROUP_PIECES = 20_000
 #: Different words whose ids a task remembers.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 
 class WordEncoder(dict):
@@ -36,9 +37,12 @@ class WordEncoder(dict):
 
     The tokenizer never joins characters across a single space between two words,
     so a text is encoded as its first word and then each space with the word after it.
+    Where white space stands side by side, the words around it are encoded together.
+    A text is never encoded in one call, since that takes hundreds of bytes a token.
     """
 
     _gap = re.compile(r"\s \s")
+    _between_words = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, path: str):
         super().__init__()
@@ -48,7 +52,8 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack_integers(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
@@ -57,9 +62,7 @@ class WordEncoder(dict):
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if self._gap.search(text):
-            return self.encode(text)
-        first, *words = text.split(" ")
+        first, *words = self._between_words.split(text) if self._gap.search(text) else text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 

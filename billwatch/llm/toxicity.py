@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from billwatch.llm.rows import keeps_columns
-from billwatch.llm.words import ASCII_NON_WORD, mix, range_hashes, words_of
+from billwatch.llm.words import ASCII_NON_WORD, mix, powers, words_of
 from billwatch.sources.tables import read_table
 
 WORD_BITS = 22
@@ -58,17 +58,18 @@ class Link:
 
 def word_cells(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For chunks of rows: first row, number of rows, and (row, cell) of each word and word beginning."""
+    power = powers(max(STEMS))[0]
     for at in range(0, len(texts), STEP_ROWS):
         part = pc.utf8_lower(pc.fill_null(texts.slice(at, STEP_ROWS).cast(pa.large_string()), ""))
         for words in words_of(part, ASCII_NON_WORD):
-            counts, data = np.diff(words.bounds), _BYTES[words.data]
+            counts = np.diff(words.bounds)
             row = np.repeat(np.arange(len(counts)), counts)
             rows, hashes = [row], [words.hashes]
             for size in STEMS:
                 longer = words.ends - words.starts > size
                 starts = words.starts[longer]
                 rows.append(row[longer])
-                hashes.append(mix(range_hashes(data, starts, starts + size) + np.uint64(size)))
+                hashes.append(mix(mix(sum(_BYTES[words.data[starts + i]] * power[i] for i in range(size)) + np.uint64(size)) + np.uint64(size)))
             yield (at + words.first_row, len(counts), np.concatenate(rows),
                    (np.concatenate(hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64))
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+#: Bytes whose words are hashed at once.  The 64-bit numbers of a block fit a processor's cache.
+HASH_BYTES = 1 << 17
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2**64
@@ -86,9 +88,17 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool =
         after = np.concatenate([word[1:], [False]])[:n]
         after[cuts[cuts > 0] - 1] = False
         starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
-        power, inverse = powers(n + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[chunk] * power[:n])])
-        hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+        hashes = np.empty(len(starts), np.uint64)
+        first = 0
+        while first < len(starts):
+            at = starts[first]
+            until = max(first + 1, int(np.searchsorted(ends, at + HASH_BYTES, "right")))
+            some = codes[chunk[at:ends[until - 1]]]
+            power, inverse = powers(len(some) + 1)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(some * power[:len(some)])])
+            begin = starts[first:until] - at
+            hashes[first:until] = mix((sums[ends[first:until] - at] - sums[begin]) * inverse[begin])
+            first = until
         yield Words(row, hashes, np.searchsorted(starts, edges), starts, ends, chunk)
         row = last
 
