@@ -2,10 +2,11 @@
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers.  Loose
 patterns then propose further, overlapping spans.  Gradient-boosted trees learn
-from format and context which proposals look like what the strict patterns
-found.  The features leave out what those patterns test themselves (the plus sign,
-the checksum, the at sign), so a span that only misses one of them can still be
-accepted.  A threshold for each kind is set on held-out documents.
+from format and context which of them are personal data.  They are taught by what
+the strict patterns found, by the same phone numbers written without country code or
+brackets, and by numbers that are surely something else: dates, amounts, plain
+numbers, parts of longer words.  Local phone numbers and addresses with ``[at]`` are neither,
+so only the trees decide on them.  A threshold for each kind is set on held-out documents.
 
 Features are binned, so all proposals of a corpus fall into a few thousand
 profiles at most.  The trees are fitted on profile counts over all documents, and
@@ -35,17 +36,20 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"(?:(?<![\w.%+-])|\G)[\w.%+-]++ ?(?:@|[(\[]at[)\]]) ?[\w-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]++)++",
+    "email": r"(?:(?<![\w.%+-])|\G)[\w.%+-]++(?:@| ?[(\[](?i:at)[)\]] ?)[\w-]++(?:(?:\.| ?[(\[](?i:dot)[)\]] ?)[\w-]++)++",
     "ip": r"(?<![0-9])[0-9]{1,3}+(?:[.,:] ?[0-9]{1,3}+){3}(?![0-9])",
     "card": r"[0-9](?:[ ./-]?[0-9])++",
     "phone": r"[+(]?[0-9](?:[ ().-]{0,3}+[0-9])++",
 }
 #: What a text must hold for a pattern to find anything that counts.  Most texts hold none of it.
 STRICT_SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
-LOOSE_SIGNS = {"email": r"@|at[)\]]", "ip": "[0-9][.,:] ?[0-9]", "card": r"[0-9](?:[ ./-]?[0-9]){6}",
+LOOSE_SIGNS = {"email": r"@|(?i:at)[)\]]", "ip": "[0-9][.,:] ?[0-9]", "card": r"[0-9](?:[ ./-]?[0-9]){6}",
                "phone": r"[0-9](?:[ ().-]{0,3}[0-9]){6}"}
-FEATURES = ("digits", "separators", "brackets", "longest", "before", "after")
-#: Share of accepted proposals, on held-out documents, that must look like strict finds.
+#: Numbers that are no phone numbers: plain ones, decimals, amounts, dates, spans of years and book numbers.
+OTHER_NUMBERS = (r"^(?:[0-9]+(?:\.[0-9]+)?|[0-9]{1,3}(?:[ .][0-9]{3})+|[0-9]{4}[.-][0-9]{1,2}[.-][0-9]{1,2}(?:[^0-9].*)?"
+                 r"|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}(?:[^0-9].*)?|(?:19|20)[0-9]{2} ?- ?(?:19|20)[0-9]{2}|97[89][ -].*)$")
+FEATURES = ("digits", "separators", "brackets", "longest", "last", "before", "after")
+#: Share of personal data among the accepted examples of held-out documents.
 PRECISION = 0.9
 
 
@@ -122,64 +126,111 @@ def _around(char: Column) -> Column:
             .when(char.rlike("[0-9]"), 3).when(char.rlike("[\"'=]"), 4).otherwise(5))
 
 
+def _profile(kind: str, value: Column, before: Column, after: Column) -> Column:
+    """The features of a span in one number, five bits each, below the number of its kind."""
+    if kind == "email":
+        value = F.regexp_replace(F.regexp_replace(value, r" ?[(\[](?i:at)[)\]] ?", "@"), r" ?[(\[](?i:dot)[)\]] ?", ".")
+        last = F.length(F.regexp_extract(value, r"(\p{L}*)$", 1))
+    else:
+        last = F.length(F.regexp_extract(value, "([0-9]*)$", 1))
+    features = [
+        F.least(F.length(digits_of(value)), F.lit(20)),
+        F.least(F.length(F.regexp_replace(value, "[^ .,:/-]", "")), F.lit(5)),
+        F.when(value.rlike(r"[()\[\]]"), 1).otherwise(0),
+        F.least(F.array_max(F.transform(F.split(value, "[^0-9]+"), F.length)), F.lit(17)),
+        F.least(last, F.lit(17)), _around(before), _around(after)]
+    profile = F.lit(KINDS.index(kind)).cast("long")
+    for f in features:
+        profile = profile * 32 + f
+    return profile.cast("long")
+
+
+def _surely_other(kind: str, span: Column) -> Column:
+    """Whether a span that no strict pattern found cannot be personal data of its kind."""
+    value = span["value"]
+    digits = digits_of(value)
+    if kind == "email":
+        return ~value.rlike(r"\p{L}$")
+    if kind == "phone":
+        return (_around(span["before"]).isin(2, 3) | _around(span["after"]).isin(2, 3) | ~F.length(digits).between(7, 15)
+                | value.rlike(OTHER_NUMBERS))
+    if kind == "card":
+        return F.when(value.rlike("[^0-9]") & F.length(digits).between(13, 19), ~passes_luhn(digits)).otherwise(True)
+    return F.lit(True)
+
+
+def _rewritten() -> Column:
+    """Examples made from strict finds: (profile, label) of the same data written in another way."""
+    def example(kind: str, span: Column, value: Column, label: int) -> Column:
+        return F.struct(_profile(kind, value, span["before"], span["after"]).alias("profile"), F.lit(label).alias("label"))
+
+    def phones(s: Column) -> Column:
+        local = F.regexp_replace(s["value"], r"^\+[0-9]{1,3}[ .-]*", "")
+        digits = digits_of(s["value"])
+        known = F.array(example("phone", s, local, 1), example("phone", s, F.regexp_replace(F.regexp_replace(
+            local, "^[(]", ""), "[ ().-]+", "-"), 1))
+        other = F.array(example("phone", s, digits, 0), example("phone", s, F.regexp_replace(
+            digits, "([0-9])(?=(?:[0-9]{3})+$)", "$1 "), 0))
+        written = (F.length(digits_of(local)) >= 7) & ~local.rlike(OTHER_NUMBERS)
+        return F.when(written, F.concat(known, other)).otherwise(other)
+
+    def addresses(s: Column) -> Column:
+        return F.array(example("email", s, F.regexp_replace(s["value"], r"[^.]*$", "50"), 0))
+
+    return F.concat(F.flatten(F.transform("phone", phones)), F.flatten(F.transform("email", addresses)))
+
+
 def with_proposals(df: DataFrame) -> DataFrame:
-    """Add ``proposals``: (kind, start, end, profile, positive) of each loose match.
+    """Add ``proposals``, (kind, start, end, profile, label) of each loose match, and rewritten ``examples``.
 
-    Card and phone numbers need 7 digits to be proposed.
+    The label is 1 for what a strict pattern found, 0 for what is surely something else
+    and null for what the trees decide.  Card and phone numbers need 7 digits to be proposed.
     """
     text = F.col("_text")
 
-    def proposed(number: int, kind: str) -> Column:
+    def proposed(kind: str) -> Column:
         def describe(s: Column) -> Column:
-            value = s["value"]
-            runs = F.transform(F.split(value, "[^0-9]+"), F.length)
-            features = [
-                F.least(F.length(digits_of(value)), F.lit(20)),
-                F.least(F.length(F.regexp_replace(value, "[^ .,:/-]", "")), F.lit(5)),
-                F.when(value.rlike(r"[()\[\]]"), 1).otherwise(0),
-                F.least(F.array_max(runs), F.lit(17)),
-                _around(s["before"]), _around(s["after"])]
-            profile = F.lit(number).cast("long")
-            for f in features:
-                profile = profile * 32 + f
+            label = F.when(_overlaps(s, F.col(kind)), 1).when(_surely_other(kind, s), 0)
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                            profile.cast("long").alias("profile"), _overlaps(s, F.col(kind)).alias("positive"))
+                            _profile(kind, s["value"], s["before"], s["after"]).alias("profile"), label.alias("label"))
 
         def enough(value: Column) -> Column:
             return F.lit(True) if kind in ("email", "ip") else (F.length(value) >= 7) & (F.length(digits_of(value)) >= 7)
 
         return F.transform(spans_of(text, LOOSE[kind], LOOSE_SIGNS[kind], enough), describe)
 
-    return df.withColumn("proposals", F.concat(*[proposed(i, k) for i, k in enumerate(KINDS)]))
+    return df.withColumns({"proposals": F.concat(*[proposed(k) for k in KINDS]), "examples": _rewritten()})
 
 
 def accepted_profiles(proposed: DataFrame) -> list[int]:
     """Fit the trees on profile counts and return the profiles above their kind's threshold.
 
     Half of the documents train, the other half sets the thresholds.  Without both
-    positive and negative proposals there is nothing to learn and nothing is accepted.
+    positive and negative examples there is nothing to learn and nothing is accepted.
     """
     spark = proposed.sparkSession
+    found = F.transform("proposals", lambda p: F.struct(p["profile"].alias("profile"), p["label"].alias("label")))
     counts = materialize(spark, proposed.where(F.size("proposals") > 0).select(
-        F.col("_held").alias("held"), F.explode("proposals").alias("p")).groupBy("held", "p.profile", "p.positive").agg(
+        F.col("_held").alias("held"), F.explode(F.concat(found, "examples")).alias("p")).groupBy("held", "p.profile", "p.label").agg(
         F.count("*").cast("double").alias("n")), "profiles")
-    features = counts.select("held", "profile", F.col("positive").cast("double").alias("label"), "n", *[
+    features = counts.select("held", "profile", F.col("label").cast("double").alias("label"), "n", *[
         F.expr(f"cast(shiftright(profile, {5 * (len(FEATURES) - 1 - i)}) & 31 as double)").alias(name)
         for i, name in enumerate(FEATURES)], F.expr(f"cast(shiftright(profile, {5 * len(FEATURES)}) as double)").alias("kind"))
     rows = VectorAssembler(inputCols=["kind", *FEATURES], outputCol="features").transform(features)
-    training = rows.where("held = 0").coalesce(1).cache()
+    training = rows.where("held = 0 and label is not null").coalesce(1).cache()
     if training.select("label").distinct().count() < 2:
         return []
     model = GBTClassifier(weightCol="n", maxIter=10, maxDepth=4, seed=7).fit(training)
     training.unpersist()
     scored = materialize(spark, model.transform(rows).select(
         "held", "profile", "kind", "label", "n", F.round(vector_to_array("probability")[1], 6).alias("score")), "scores")
-    # Of each kind, the lowest score from which on the held-out proposals are precise enough.
+    # Of each kind, the lowest score from which on the held-out examples are precise enough.
     down = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    limits = scored.where("held = 1").select("kind", "score", (F.sum(F.col("n") * F.col("label")).over(down)
-                                                               / F.sum("n").over(down)).alias("precision")).where(
+    limits = scored.where("held = 1 and label is not null").select("kind", "score", (
+        F.sum(F.col("n") * F.col("label")).over(down) / F.sum("n").over(down)).alias("precision")).where(
         F.col("precision") >= PRECISION).groupBy("kind").agg(F.min("score").alias("limit"))
-    return sorted(r[0] for r in scored.join(limits, "kind").where("score >= limit").select("profile").distinct().collect())
+    return sorted(r[0] for r in scored.where("label is null").join(limits, "kind").where(
+        "score >= limit and score >= 0.5").select("profile").distinct().collect())
 
 
 def find_personal_data(df: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -194,12 +245,12 @@ def find_personal_data(df: DataFrame, text: str = "text", keep_text: bool = True
     accepted = accepted_profiles(proposed)
     kind = "array<struct<kind:string,start:int,end:int>>"
     if not accepted:
-        return proposed.withColumn("added", F.array().cast(kind)).drop("proposals", "_held")
-    new = F.filter("proposals", lambda p: ~p["positive"] & p["profile"].isin(accepted) & ~_overlaps(
+        return proposed.withColumn("added", F.array().cast(kind)).drop("proposals", "examples", "_held")
+    new = F.filter("proposals", lambda p: p["label"].isNull() & p["profile"].isin(accepted) & ~_overlaps(
         p, F.concat(*[F.col(k) for k in KINDS])))
     apart = F.aggregate(new, F.array().cast(kind), lambda kept, p: F.when(_overlaps(p, kept), kept).otherwise(
         F.concat(kept, F.array(F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"))))))
-    return proposed.withColumn("added", apart).drop("proposals", "_held")
+    return proposed.withColumn("added", apart).drop("proposals", "examples", "_held")
 
 
 def _named(spans: Column, kind: str) -> Column:

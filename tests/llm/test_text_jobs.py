@@ -170,6 +170,27 @@ def test_strict_spans_match_plain_patterns(spark):
                 (*m.span(), m[0]) for m in re.finditer(pattern, row.text) if counts(kind, m[0])], (kind, row.text)
 
 
+def test_trees_add_local_numbers_and_spelled_out_addresses(spark):
+    """All numbers and addresses are made up for the test."""
+    r = random.Random(8)
+
+    def number(*sizes):
+        return [str(r.randint(10 ** (n - 1), 10 ** n - 1)) for n in sizes]
+
+    known = [lambda: "+1 ({}) {}-{}".format(*number(3, 3, 4)), lambda: "a{}.b@mail{}.example.com".format(*number(2, 1))]
+    near = [lambda: "({}) {}-{}".format(*number(3, 3, 4)), lambda: "{}-{}-{}".format(*number(3, 3, 4)),
+            lambda: "c{}.d [at] mail{}.example.com".format(*number(2, 1)), lambda: "e{} (at) mail{} (dot) org".format(*number(2, 1))]
+    other = [lambda: number(9)[0], lambda: "{} {} {}".format(*number(2, 3, 3)), lambda: "20{}-0{}-1{}".format(*number(2, 1, 1)),
+             lambda: "{}.{}".format(*number(1, 8)), lambda: "1990-1995", lambda: "x{}".format(*number(8)), lambda: "{} at {}.50".format(*number(2, 1))]
+    rows = [(group, f"{sentence(3)} {make()}, {sentence(3)}") for group, makes in enumerate((known, near, other)) for make in makes for _ in range(60)]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, kind int, text string")
+    found = personal_data.redact(df).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert (re.search(r" \[(EMAIL|PHONE)\], ", row.text) is not None) == (row.kind < 2), row
+        assert row.kind < 2 or row.text == rows[row.doc_id][1]
+
+
 def test_toxicity_on_held_out_documents(spark, odd, empty):
     # Insults and labels made up for the test.
     rows = [(i, sentence(40) + (" rotten fool " if i % 4 == 0 else " ") + sentence(9), int(i % 4 == 0), int(i % 3 == 0)) for i in range(600)]
