@@ -4,11 +4,12 @@ A document and a benchmark item that share a run of ``match`` tokens are compare
 the longest run of tokens that both have and that no earlier match has marked is
 marked in both, again and again.  The item's share of marked tokens is its
 coverage.  Reordered passages still tile an item, and common phrases do not.
+An item shorter than ``match`` must be there whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,12 @@ def _cells(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds >> np.uint64(64 - FILTER_BITS), mix(seeds) >> np.uint64(64 - FILTER_BITS)
 
 
-def token_rows(df: DataFrame, match: int, keep: np.ndarray | None = None) -> DataFrame:
+def token_rows(df: DataFrame, match: int, keep: np.ndarray | None = None, short: Sequence[int] = ()) -> DataFrame:
     """Row keys and ``id`` with token hashes and seeds, the hashes of each ``match`` tokens in a row.
 
-    Given a filter, only seeds that pass it are kept, and only rows that have one.
+    Without a filter, a row of fewer tokens has one seed, the hash of them all.  Given a
+    filter, there are also seeds of the ``short`` lengths; only those that pass it are
+    kept, and only rows that have one.
     Tokens are runs of letters and digits in lower case; texts in ``text``.
     """
     names = [c for c in df.columns if c != "text"]
@@ -82,21 +85,30 @@ def token_rows(df: DataFrame, match: int, keep: np.ndarray | None = None) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(pc.utf8_lower(batch.column(len(names))), ASCII_NON_WORD):
-                seeds = sequence_hashes(words.hashes, match)
-                row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[:len(seeds)]
-                inside = np.arange(len(seeds)) + match <= words.bounds[row + 1]
-                if keep is not None:
-                    one, two = _cells(seeds)
-                    inside &= keep[one] & keep[two]
-                at = np.flatnonzero(inside)
-                if not len(at):
+                length = np.diff(words.bounds)
+                holder, found = [], []
+                for size in (match, *(range(1, match) if keep is None else short)):
+                    seeds = sequence_hashes(words.hashes, size)
+                    row = np.repeat(np.arange(len(length)), length)[:len(seeds)]
+                    inside = np.arange(len(seeds)) + size <= words.bounds[row + 1]
+                    if keep is not None:
+                        one, two = _cells(seeds)
+                        inside &= keep[one] & keep[two]
+                    elif size < match:
+                        inside &= length[row] == size
+                    holder.append(row[inside])
+                    found.append(seeds[inside])
+                row, seeds = np.concatenate(holder), np.concatenate(found)
+                if not len(row):
                     continue
-                rows, first = np.unique(row[at], return_index=True)
+                order = np.argsort(row, kind="stable")
+                row, seeds = row[order], seeds[order]
+                rows, first = np.unique(row, return_index=True)
                 tokens = [words.hashes[words.bounds[r]:words.bounds[r + 1]].view(np.int64) for r in rows]
                 yield pa.RecordBatch.from_arrays(
                     [*[c.take(pa.array(rows + words.first_row)) for c in batch.columns[:-1]],
                      pa.array(tokens, pa.list_(pa.int64())),
-                     pa.ListArray.from_arrays(pa.array([*first, len(at)], pa.int32()), pa.array(seeds[at].view(np.int64)))],
+                     pa.ListArray.from_arrays(pa.array([*first, len(row)], pa.int32()), pa.array(seeds.view(np.int64)))],
                     names=[*names, "tokens", "seeds"])
 
     given = df.select(*names, F.col("text").cast("string"))
@@ -124,31 +136,37 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     """Documents that hold at least ``coverage`` of a benchmark item's tokens in runs of ``match`` or more.
 
     One row for each different (id, text) and item: row keys, ``id``, ``item_id``,
-    ``coverage`` and ``tiles`` (start in document, start in item, length).  Null
-    texts and items of fewer than ``match`` tokens match nothing.
+    ``coverage`` and ``tiles`` (start in document, start in item, length).  Items of fewer
+    than ``match`` tokens are found where all their tokens stand in a row.  Null texts and texts without
+    tokens match nothing.
     """
     spark = df.sparkSession
     given = benchmark.select(F.col(f"`{item_id}`").alias("item_id"), F.col(f"`{item_text}`").alias("text"))
     items = materialize(spark, token_rows(with_row_key(given).withColumnsRenamed(
         {k: f"item{k}" for k in KEYS}), match).dropDuplicates([f"item{k}" for k in KEYS]), "benchmark")
     keep = spark.sparkContext.broadcast(_seed_filter(items))
+    short = [r[0] for r in items.select(F.size("tokens")).where(F.size("tokens") < match).distinct().collect()]
     documents = df.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
 
     class Filter:  # read in the task, so that the closure stays small
         def __getitem__(self, cells: np.ndarray) -> np.ndarray:
             return keep.value[cells]
 
-    hits = materialize(spark, token_rows(with_row_key(documents), match, Filter()).dropDuplicates(KEYS), "seeded")
+    hits = materialize(spark, token_rows(with_row_key(documents), match, Filter(), short).dropDuplicates(KEYS), "seeded")
     keys = [f"item{k}" for k in KEYS]
-    pairs = hits.select(*KEYS, F.explode(F.array_distinct("seeds")).alias("seed")).join(
-        items.select(*keys, F.explode(F.array_distinct("seeds")).alias("seed")), "seed").select(*KEYS, *keys).distinct()
+    # A tile consists of common seeds, so only pairs whose common seeds cover enough of the item are compared.
+    places = items.select(*keys, F.size("tokens").alias("n"), F.posexplode("seeds").alias("at", "seed"))
+    common = hits.select(*KEYS, F.explode(F.array_distinct("seeds")).alias("seed")).join(places, "seed").groupBy(*KEYS, *keys, "n").agg(
+        F.array_sort(F.collect_set("at")).alias("found"))
+    steps = F.transform("found", lambda p, i: F.least(F.lit(match), F.coalesce(F.get("found", i + 1), F.col("n")) - p))
+    pairs = common.where(F.aggregate(steps, F.lit(0), lambda a, b: a + b) >= F.lit(coverage) * F.col("n")).select(*KEYS, *keys)
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, shares = [], []
             for document, item in zip(batch.column("tokens"), batch.column("item_tokens")):
                 a, b = (x.values.to_numpy().view(np.uint64) for x in (document, item))
-                found.append([{"start": x, "item_start": y, "length": n} for x, y, n in tiles(a, b, match)])
+                found.append([{"start": x, "item_start": y, "length": n} for x, y, n in tiles(a, b, min(match, len(b)))])
                 shares.append(sum(t["length"] for t in found[-1]) / len(b))
             kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "item_start", "length")]))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in (*KEYS, "id", "item_id")],

@@ -102,6 +102,31 @@ def test_tiles_find_reordered_passages(spark, odd):
     assert contamination.benchmark_matches(documents, items.limit(0)).count() == 0
 
 
+def test_matches_equal_tiling_of_every_pair(spark):
+    """Items with a common opening, short ones and one without a token, against all documents one by one."""
+    opening = sentence(12, 21)
+    items = [f"{opening} {sentence(30, 100 + i)}" for i in range(12)] + ["Short made up question", "word", "?!", opening]
+    texts = [f"{sentence(20)} {opening} {sentence(20)}" for _ in range(10)] + [f"{sentence(9)} {' '.join(x.split()[i:i + 25])}" for i, x in enumerate(items)]
+    texts += ["a short, made-up question: short", "a SHORT made; up question.", "words", "one word", "", None]
+
+    def tokens(text):
+        found = re.findall("[a-z0-9]+", (text or "").lower())
+        return np.array([xxhash.xxh64_intdigest(t) for t in found], np.uint64)
+
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            a, b = tokens(text), tokens(item)
+            found = contamination.tiles(a, b, min(8, len(b))) if len(a) and len(b) else []
+            share = sum(t[2] for t in found) / max(len(b), 1)
+            if share >= 0.5:
+                expected[d, i] = round(share, 9)
+    found = contamination.benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.id, r.item_id): round(r.coverage, 9) for r in found.collect()} == expected
+    assert {i for _, i in expected} >= {0, 11, 12, 13, 15}
+
+
 def test_pieces_hold_every_token_and_sequences_are_full(odd, odd_texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encode = packing.WordEncoder(path)
