@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, LongType
 
 from billwatch.llm.vectors import dense, widest
 from billwatch.llm.words import mix
@@ -27,8 +28,10 @@ from billwatch.sources.tables import read_table
 
 #: Vectors of one bucket that are compared in one step; larger buckets are split into blocks.
 BLOCK = 4096
-#: Queries compared with a block at once, and groups of buckets that tasks search by themselves, at least.
-ASKED, GROUPS = 512, 32
+#: Queries compared with a block at once, and queries whose probes a task works out at once.
+ASKED, PROBED = 512, 64
+#: Groups of buckets that tasks search by themselves, at least, and vectors in each of more groups.
+GROUPS, GROUP_VECTORS = 32, 100_000
 WIDTH = 2.5
 #: Queries whose exact neighbours are known when the probes are chosen, and the most probes tried for each table.
 MEASURED, MOST_PROBES = 200, 400
@@ -93,42 +96,56 @@ def probe_steps(inside: np.ndarray, probes: int) -> np.ndarray:
     return moves[:, :, hashes:] - moves[:, :, :hashes]
 
 
-def _buckets(df: DataFrame, tables: int, hashes: int, probes: int) -> DataFrame:
-    """Each (id, vector) with the buckets it lies in, or as a query visits."""
+def _buckets(df: DataFrame, tables: int, hashes: int, with_rows: bool = True) -> DataFrame:
+    """The bucket of each (id, vector) in every table; without its row, if only buckets are wanted."""
+    schema = df.select("*").schema.add("bucket", "long") if with_rows else "bucket long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, codes = [], []
             for at, unit in _matrix(batch.column(1)):
+                taken = [c.take(pa.array(at)) for c in batch.columns] if with_rows else []
                 for table in range(tables):
-                    places = _places(unit, table, hashes)
-                    cells, repeat = np.floor(places).astype(np.int64), np.ones(len(at), np.int64)
-                    if probes > 1:
-                        steps = probe_steps(places - cells, probes)
-                        repeat = np.full(len(at), steps.shape[1])
-                        cells = (cells[:, None] + steps).reshape(-1, hashes)
-                    rows.append(np.repeat(at, repeat))
-                    codes.append(_codes(cells, table, unit.shape[1]))
-            if rows:
-                taken = [c.take(pa.array(np.concatenate(rows))) for c in batch.columns]
-                yield pa.RecordBatch.from_arrays([*taken, pa.array(np.concatenate(codes))], names=["id", "vector", "bucket"])
-
-    return df.mapInArrow(run, df.select("*").schema.add("bucket", "long"))
-
-
-def _sections(table: pa.Table) -> tuple[pa.Table, dict[tuple[int, int], tuple[int, int]]]:
-    """The table ordered by bucket and block, and where the rows of each lie."""
-    table = table.sort_by([("bucket", "ascending"), ("block", "ascending")]).combine_chunks()
-    keys = np.stack([table["bucket"].to_numpy(), table["block"].to_numpy().astype(np.int64)])
-    cuts = np.flatnonzero(np.append((np.diff(keys, prepend=keys[:, :1] - 1) != 0).any(axis=0), True))
-    return table, {(a, b): (i, j) for a, b, i, j in zip(*keys[:, cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist())}
-
-
-def _close_pairs(asked: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                    codes = _codes(np.floor(_places(unit, table, hashes)), table, unit.shape[1])
+                    yield pa.RecordBatch.from_arrays([*taken, pa.array(codes)], names=["id", "vector", "bucket"][-len(taken) - 1:])
+
+    return df.mapInArrow(run, schema)
+
+
+def _probed(unit: np.ndarray, table: int, hashes: int, probes: int) -> np.ndarray:
+    """The buckets of a table that each unit vector visits, by (row, probe)."""
+    places = _places(unit, table, hashes)
+    cells = np.floor(places)
+    steps = probe_steps(places - cells, probes)
+    cells = (cells[:, None] + steps).reshape(steps.shape[0] * steps.shape[1], hashes)
+    return _codes(cells, table, unit.shape[1]).reshape(steps.shape[:2])
+
+
+def _visits(queries: DataFrame, tables: int, hashes: int, probes: int, groups: int) -> DataFrame:
+    """Each query (id, vector) once for every group of buckets that it enters, with the ``buckets`` it visits there.
+
+    A query visits thousands of buckets in a large table, so its vector is not repeated for each of them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, unit in _matrix(batch.column(1)):
+                for i in range(0, len(at), PROBED):
+                    codes = np.concatenate([_probed(unit[i:i + PROBED], t, hashes, probes) for t in range(tables)], axis=1)
+                    codes = np.take_along_axis(codes, np.argsort(codes % groups, axis=1), axis=1)
+                    group = codes % groups
+                    row, column = np.nonzero(np.diff(group, axis=1, prepend=-1))
+                    starts = np.append(row * codes.shape[1] + column, codes.size)
+                    taken = [c.take(pa.array(at[i + row])) for c in batch.columns]
+                    buckets = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(codes.ravel()))
+                    yield pa.RecordBatch.from_arrays([*taken, pa.array(group[row, column]), buckets], names=["id", "vector", "_group", "buckets"])
+
+    return queries.mapInArrow(run, queries.select("*").schema.add("_group", "long").add("buckets", ArrayType(LongType())))
+
+
+def _close_pairs(names: np.ndarray, asked: pa.Array, ids: np.ndarray, members: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, member and cosine of at least the ``k`` nearest members of one block for each query."""
-    width = widest(members["vector"].combine_chunks())
-    q, x = (dense(t["vector"].combine_chunks(), width).astype(float) for t in (asked, members))
-    names, ids = asked["id"].to_numpy(), members["id"].to_numpy()
+    width = widest(members)
+    q, x = (dense(vectors, width).astype(float) for vectors in (asked, members))
     size, sizes = np.sqrt((q * q).sum(axis=1)), np.sqrt((x * x).sum(axis=1))
     close = (q / size[:, None]) @ (x / sizes[:, None]).T
     close[names[:, None] == ids] = -np.inf
@@ -153,12 +170,22 @@ def _nearest_in_group(k: int):
     """The ``k`` nearest members of every query among the buckets that it visits in a group."""
 
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
-        (queries, visited), (members, held) = _sections(queries), _sections(members)
+        names, asked, lists = queries["id"].to_numpy(), queries["vector"].combine_chunks(), queries["buckets"].combine_chunks()
+        members = members.sort_by("bucket").combine_chunks()
+        ids, vectors = members["id"].to_numpy(), members["vector"].combine_chunks()
+        held, starts = np.unique(members["bucket"].to_numpy(), return_index=True)
+        ends = np.append(starts[1:], len(ids))
+        row, visited = np.repeat(np.arange(len(names)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+        met = np.isin(visited, held)
+        row, place = row[met], np.searchsorted(held, visited[met])
+        order = np.argsort(place, kind="stable")
+        row, place = row[order], place[order]
+        cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
         best, found, waiting = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), [], 0
-        for key in visited.keys() & held.keys():
-            (a, b), (c, d) = visited[key], held[key]
-            for at in range(a, b, ASKED):
-                found.append(_close_pairs(queries.slice(at, min(b - at, ASKED)), members.slice(c, d - c), k))
+        for a, b in zip(cuts, cuts[1:]):
+            c, d = starts[place[a]], ends[place[a]]
+            for some in (row[i:min(i + ASKED, b)] for i in range(a, b, ASKED)):
+                found.append(_close_pairs(names[some], asked.take(pa.array(some)), ids[c:d], vectors.slice(c, d - c), k))
                 waiting += len(found[-1][0])
             if waiting > 1_000_000:
                 best, found, waiting = _best(*map(np.concatenate, zip(best, *found)), k), [], 0
@@ -167,17 +194,20 @@ def _nearest_in_group(k: int):
 
 
 def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, hashes: int, probes: int, rows: int) -> DataFrame:
-    spark = index.sparkSession
-    members = _buckets(index, tables, hashes, 1)
-    large = materialize(spark, members.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select(
-        "bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "buckets")
-    blocks = F.coalesce("blocks", F.lit(1))
-    members = members.join(large, "bucket", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    visits = _buckets(queries, tables, hashes, probes).join(large, "bucket", "left").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    group = F.pmod(F.xxhash64("bucket", "block"), F.lit(max(GROUPS, rows * tables // 20_000))).alias("_group")
-    columns = ["id", "vector", "bucket", "block", group]
-    found = visits.select(*columns).groupBy("_group").cogroup(members.select(*columns).groupBy("_group")).applyInArrow(
+    groups = max(GROUPS, rows * tables // GROUP_VECTORS)
+    large = materialize(index.sparkSession, _buckets(index, tables, hashes, with_rows=False).groupBy("bucket").agg(
+        F.count("*").alias("n")).where(F.col("n") > BLOCK).select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "buckets")
+    members, visits = _buckets(index, tables, hashes), _visits(queries, tables, hashes, probes, groups)
+    if not large.isEmpty():
+        # Each block of a large bucket is a bucket of its own, and who visits the large one visits them all.
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        members = members.join(large, "bucket", "left").select("id", "vector", F.when(
+            F.col("blocks").isNotNull(), F.xxhash64("bucket", block)).otherwise(F.col("bucket")).alias("bucket"))
+        split = visits.select("id", F.explode("buckets").alias("bucket")).join(large, "bucket").select(
+            "id", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")).select("id", F.xxhash64("bucket", "block").alias("bucket"))
+        visits = visits.unionByName(split.groupBy("id", F.pmod("bucket", F.lit(groups)).alias("_group")).agg(
+            F.collect_list("bucket").alias("buckets")).join(queries, "id"))
+    found = visits.groupBy("_group").cogroup(members.withColumn("_group", F.pmod("bucket", F.lit(groups))).groupBy("_group")).applyInArrow(
         _nearest_in_group(k), "query_id long, vec_id long, score double")
     # A pair found in several tables has one score, so it takes one rank.
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -232,8 +262,9 @@ def nearest(df: DataFrame, is_query: Column, id: str = "vec_id", vector: str = "
     neighbours are found.  A query with fewer than ``k`` finds is compared with all rows, too.
     """
     spark = df.sparkSession
+    kind = "float" if df.select(F.col(f"`{vector}`")).schema[0].dataType == ArrayType(FloatType()) else "double"
     rows = df.where(F.col(f"`{id}`").isNotNull() & usable(F.col(f"`{vector}`"))).select(
-        F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("vector"), is_query.alias("asks"))
+        F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast(f"array<{kind}>").alias("vector"), is_query.alias("asks"))
     rows = materialize(spark, rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
     index, queries = rows.select("id", "vector"), rows.where("asks").select("id", "vector")
     total = rows.count()

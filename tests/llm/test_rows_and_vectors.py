@@ -50,6 +50,15 @@ def test_neighbours_equal_brute_force(spark):
     assert list(found[found.query_id == 100].sort_values("rank").vec_id) == [101, 102, 103, 104, 105]
 
 
+def test_queries_are_sent_once_to_each_group_of_buckets(spark):
+    x = np.random.default_rng(6).normal(size=(100, 16))
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    visits = neighbours._visits(queries, 5, 8, 60, 7).toPandas()
+    assert not visits.duplicated(["id", "_group"]).any() and len(visits) <= 700
+    assert (visits.groupby("id").buckets.agg(lambda b: len(set(np.concatenate(list(b))))) == 300).all()
+    assert all((b % 7 == g).all() for b, g in zip(visits.buckets, visits._group))
+
+
 def test_probes_reach_the_recall_in_large_tables():
     r = np.random.default_rng(5)
     x, y = r.normal(size=(2, 2000, 64))
