@@ -1,10 +1,9 @@
 """Format conversations so that every assistant turn is a training example of its own.
 
 An example is one reply with all preceding turns as context, and only the reply is
-trained on.  Copying each context would let a long conversation grow with the
-square of its turns, so a conversation is formatted once, a row for each turn, and
-an example is a place in that text: it reads from the conversation's start to its
-reply, and the loss covers ``loss_start`` to ``loss_end``.
+trained on.  A conversation is first formatted once, a row for each turn; then each
+reply's example is written out, from the conversation's start to that reply, and the
+loss covers ``loss_start`` to ``loss_end``.
 """
 
 from __future__ import annotations
@@ -53,24 +52,34 @@ def format_turns(df: DataFrame, conversation: str = "conv_id", turn: str = "turn
                        F.when(reply, F.col("start") + F.length("formatted") - len(CLOSE)).alias("loss_end"))
 
 
+def _in_context(formatted: DataFrame, conversation: str) -> DataFrame:
+    """Every reply, and a last turn that is none, with all turns up to it as one ``text``.
+
+    ``_since`` is the length of the preceding reply's text, which this one repeats.
+    """
+    order = Window.partitionBy(conversation).orderBy("position")
+    rows = formatted.withColumns({
+        "_turns": F.collect_list("formatted").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_since": F.coalesce(F.max("loss_end").over(order.rowsBetween(Window.unboundedPreceding, -1)) + len(CLOSE), F.lit(0)),
+        "_last": F.lead("position").over(order).isNull()})
+    return rows.where("example is not null or _last").withColumn("text", F.array_join("_turns", "")).drop("_turns", "_last")
+
+
 def example_texts(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
     """Write out each example: context and reply as one ``text``, with its loss span.
 
     The output has every context once for each later reply.
     """
-    replies = formatted.where("example is not null").select(
-        conversation, "example", "loss_start", "loss_end", F.col("position").alias("last"))
-    turns = formatted.select(conversation, "position", "formatted")
-    return replies.join(turns, conversation).where("position <= last").groupBy(
-        conversation, "example", "loss_start", "loss_end").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "formatted"))),
-                                 lambda t: t["formatted"]), "").alias("text"))
+    return _in_context(formatted, conversation).where("example is not null").select(
+        conversation, "example", "loss_start", "loss_end", "text")
 
 
 def conversation_digests(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """Read the formatted turns back and digest each conversation and its trained texts.
+    """Write out all examples, read them back and digest each conversation and its trained texts.
 
-    Rows stream through in order, so a conversation of any length needs little memory.
+    Turns after the last reply are read from a text of the whole conversation, without loss.
+    ``formatted_chars`` counts all these texts.  Only what a text adds to the one before is
+    digested, in order, so a conversation of any length needs little memory.
     """
     names = [conversation, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples"]
 
@@ -82,20 +91,21 @@ def conversation_digests(formatted: DataFrame, conversation: str = "conv_id") ->
 
         for batch in batches:
             out = []
-            for key, start, text, first, last in zip(*[c.to_pylist() for c in batch.columns]):
+            for key, added, reply, chars in zip(*[c.to_pylist() for c in batch.columns]):
                 if now != (key,):
                     if now:
                         out.append(done())
                     now, state = (key,), [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                role, body = text[len(OPEN):-len(CLOSE)].split(MIDDLE, 1)
-                state[0] += 1
-                state[1].update(f"{unescape(role)}\n{unescape(body)}\n".encode())
-                if first is not None:
-                    reply = unescape(text[first - start:last - start])
+                for turn in added.split(CLOSE)[:-1]:
+                    role, body = turn[len(OPEN):].split(MIDDLE, 1)
+                    state[0] += 1
+                    state[1].update(f"{unescape(role)}\n{unescape(body)}\n".encode())
+                if reply is not None:
+                    reply = unescape(reply)
                     state[2] += len(reply)
                     state[3].update(reply.encode())
                     state[5] += 1
-                state[4] += len(text)
+                state[4] += chars
             yield rows(out)
         if now:
             yield rows([done()])
@@ -103,8 +113,11 @@ def conversation_digests(formatted: DataFrame, conversation: str = "conv_id") ->
     key_type = formatted.select(conversation).schema
     schema = key_type.add("n_turns", "long").add("turns_sha256", "string").add("loss_chars", "long").add(
         "loss_sha256", "string").add("formatted_chars", "long").add("n_examples", "long")
-    given = formatted.repartition(conversation).sortWithinPartitions(conversation, "position").select(
-        conversation, "start", "formatted", "loss_start", "loss_end")
+    text = F.col("text")
+    given = _in_context(formatted, conversation).select(
+        conversation, "position", text.substr(F.col("_since") + 1, F.length(text)).alias("added"),
+        text.substr(F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")).alias("reply"), F.length(text).alias("chars"))
+    given = given.repartition(conversation).sortWithinPartitions(conversation, "position").drop("position")
     arrow = to_arrow_schema(schema)
 
     def rows(out: list) -> pa.RecordBatch:

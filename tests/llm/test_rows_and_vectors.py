@@ -1,5 +1,6 @@
 """Resharding, neighbour search and chat examples against brute force and round trips."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -82,3 +83,15 @@ def test_examples_train_on_one_reply_each(spark):
     assert examples[1, 1].text.startswith(examples[1, 0].text)
     digests = {r.conv_id: (r.n_turns, r.loss_chars, r.n_examples) for r in chat.conversation_digests(formatted).collect()}
     assert digests == {1: (4, 18, 2), 2: (1, 0, 0), 3: (2, 0, 2)}
+
+
+def test_digests_are_read_from_written_out_examples(spark):
+    # Turns made up for the test: two replies, each written with all turns before it, and a last question.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b<"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e")]
+    formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    sizes = [len(r.text) for r in chat.example_texts(formatted).orderBy("example").collect()]
+    digest = chat.conversation_digests(formatted).first()
+    whole = sum(len(r.formatted) for r in formatted.collect())
+    assert len(sizes) == 2 and digest.formatted_chars == sum(sizes) + whole
+    assert digest.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, _, r, t in rows).encode()).hexdigest()
+    assert (digest.n_turns, digest.loss_chars, digest.loss_sha256) == (5, 3, hashlib.sha256(b"b<d").hexdigest())
