@@ -4,6 +4,7 @@ The billing lines are made up for the test.
 """
 
 import datetime as dt
+import os
 
 from billwatch.plans.jobs import fit_job, label_job
 from billwatch.sources.lines import load_stored_baseline
@@ -65,6 +66,21 @@ def test_running_baseline_does_not_depend_on_batches(spark, scratch):
     assert key(one) == key(all_at_once) == key(fitted)
 
 
+def test_state_of_few_groups_has_few_partitions(spark, scratch):
+    setting = "spark.sql.shuffle.partitions"
+    given = spark.conf.get(setting)
+    _land(_lines(spark), f"{scratch}/landing", [0, 1])
+    try:
+        spark.conf.set(setting, "40")
+        sb.file_quality_stream(spark, f"{scratch}/landing/*", f"{scratch}/quality", files_per_trigger=1)
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, given)
+    for job in ["quality"]:
+        state = [name for name in os.listdir(f"{scratch}/{job}/_checkpoints/state/0") if name.isdigit()]
+        assert 1 <= len(state) <= 8
+
+
 def test_dedup_stream_passes_each_record_once(spark, scratch):
     t = dt.datetime(2024, 3, 1)
     # Made-up admissions: record 2 is sent twice in the first file and again, unchanged, in the second.
