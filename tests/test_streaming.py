@@ -72,13 +72,14 @@ def test_state_of_few_groups_has_few_partitions(spark, scratch):
     _land(_lines(spark), f"{scratch}/landing", [0, 1])
     try:
         spark.conf.set(setting, "40")
+        sb.running_baseline_stream(spark, f"{scratch}/landing/*", f"{scratch}/fit", files_per_trigger=1)
         sb.file_quality_stream(spark, f"{scratch}/landing/*", f"{scratch}/quality", files_per_trigger=1)
         baseline = spark.createDataFrame([("North", "2024-01", 11.0, 1.0)], "region string, year_month string, mean double, std_dev double")
         sb.region_count_stream(spark, f"{scratch}/landing/*", baseline, f"{scratch}/counts", files_per_trigger=1)
         assert spark.conf.get(setting) == "40"
     finally:
         spark.conf.set(setting, given)
-    for job in ["quality", "counts"]:
+    for job in ["fit", "quality", "counts"]:
         state = [name for name in os.listdir(f"{scratch}/{job}/_checkpoints/state/0") if name.isdigit()]
         assert 1 <= len(state) <= 8
 
