@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from struct import pack as pack_integers
 
 import numpy as np
@@ -30,40 +31,89 @@ from billwatch.sources.tables import read_table
 GROUP_PIECES = 20_000
 #: Different words whose ids a task remembers.
 CACHE_WORDS = 500_000
+#: Words of a text that are looked up, and new ones among them encoded, at a time.
+STEP_WORDS = 1_000
+#: Characters of new words that are encoded in one call, unless a single word has more.
+STEP_CHARACTERS = 50_000
+#: What the tokenizer takes for white space.
+WHITE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+#: Marks that the tokenizer never joins to a letter before them.
+MARKS = ".,;:!?*&%$#|@)"
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, remembered word by word.
 
-    The tokenizer never joins characters across a single space between two words,
-    so a text is encoded as its first word and then each space with the word after it.
-    Where white space stands side by side, the words around it are encoded together.
-    A text is never encoded in one call, since that takes hundreds of bytes a token.
+    The tokenizer always cuts where white space follows another character, so a text
+    is encoded as words with the white space before them.  New words are encoded
+    together, which takes less than half the time of a call for each, and without
+    the marks at their ends, so that a word is new only once.  A text is
+    never encoded in one call, since that takes hundreds of bytes a token.
     """
 
-    _gap = re.compile(r"\s \s")
-    _between_words = re.compile(r"(?<=\S) (?=\S)")
+    _other_white = re.compile(f"[{WHITE.translate({10: None, 32: None})}]")
+    _words = re.compile(f"[{WHITE}]*+[^{WHITE}]++")
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.sizes = np.zeros(max(sizes) + 1, np.int64)  # bytes of text in each token
+        self.sizes[list(sizes)] = list(sizes.values())
+        self.words: dict[str, bytes] = {}  # after a space, unless they begin with white space
+        self.marks: dict[str, bytes] = {}  # right after a letter
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack_integers(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
-        return ids
+    def learn(self, new: set[str]) -> None:
+        if len(new) > 1 and sum(map(len, new)) > STEP_CHARACTERS:
+            half = set(islice(new, len(new) // 2))
+            self.learn(half)
+            return self.learn(new - half)
+        marked = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalpha() and stem[-1] < "\u02b0"}
+        stems = list(new.difference(marked).union(marked.values()).difference(self.words))
+        texts = [w if w[0] in WHITE else " " + w for w in stems]
+        whole = "".join(texts)
+        [encoded] = self.tokenizer.encode_batch_fast([whole], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        sizes = list(map(len, texts if whole.isascii() else map(str.encode, texts)))
+        ends = np.searchsorted(self.sizes[ids].cumsum(), np.cumsum(sizes)) + 1
+        data, start = ids.tobytes(), 0
+        for word, end in zip(stems, (4 * ends).tolist()):
+            self.words[word] = data[start:end]
+            start = end
+        for word, stem in marked.items():
+            marks = word[len(stem):]
+            if marks not in self.marks:
+                self.marks[marks] = self.encode(marks)
+            self.words[word] = self.words[stem] + self.marks[marks]
 
     def __call__(self, text: str) -> bytes:
-        first, *words = self._between_words.split(text) if self._gap.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        if (text.endswith((" ", "\n")) or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
+                or self._other_white.search(text)):
+            body = text.rstrip(WHITE)
+            first, *words = self._words.findall(body) or [""]
+            last = self.encode(text[len(body):])
+        else:  # single spaces and line breaks only
+            first, *words = text.replace("\n", " \n").split(" ")
+            last = b""
+        ids = [self.encode(first)]
+        for at in range(0, len(words), STEP_WORDS):
+            some = words[at:at + STEP_WORDS]
+            if len(self.words) + len(self.marks) >= CACHE_WORDS:
+                self.words.clear()
+                self.marks.clear()
+            found = list(map(self.words.get, some))
+            if None in found:
+                self.learn({word for word, known in zip(some, found) if known is None})
+                found = map(self.words.__getitem__, some)
+            ids += found
+        return b"".join(ids) + last
 
 
 @cache

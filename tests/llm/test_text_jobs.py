@@ -145,6 +145,31 @@ def test_pieces_hold_every_token_and_sequences_are_full(odd, odd_texts, empty):
     assert packing.pack_documents(empty.select("doc_id", "text")).count() == 0
 
 
+def test_new_words_are_encoded_together():
+    encode = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = " ".join(f"{word}{'., '[i % 3].strip()}" for i, word in enumerate(sentence(3000, 8).split()))
+    whole, tokenizer, calls = encode.encode(text), encode.tokenizer, []
+
+    class Counting:
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(tokenizer, name)
+
+    encode.tokenizer = Counting()
+    assert encode(text) == whole and len(calls) < 20
+    runs = " ".join(c * 30_000 for c in "abcde")
+    assert encode(runs) == encode.encode(runs)
+
+
+def test_ids_of_words_are_those_of_the_whole_text():
+    encode = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Texts made up for the test from white space of all kinds, marks, letters and a special token.
+    parts = [*" \n\t\r\x1c\x85\xa0\u3000ab.,'!é²ß字1_-|&)", "  ", "\n\n", "the", " the ", "'ll", "😀", "\u0301", "<|endoftext|>"]
+    r = random.Random(4)
+    for text in ("".join(r.choices(parts, k=r.randint(0, 14))) for _ in range(5000)):
+        assert encode(text) == encode.encode(text), repr(text)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
